@@ -144,7 +144,8 @@ def histogram(spark: SparkSession, df: DataFrame, column: str, bins: int = 10) -
     )
     binned = vals.select(F.col("x"), raw.cast("int").alias("b"))
     fixed = binned.select(
-        F.when((F.col("b") > 1) & (F.col("x") < lower(F.col("b"))), F.col("b") - 1)
+        F.when(width == 0, F.col("b"))
+        .when((F.col("b") > 1) & (F.col("x") < lower(F.col("b"))), F.col("b") - 1)
         .when((F.col("b") < bins) & (F.col("x") >= lower(F.col("b") + 1)), F.col("b") + 1)
         .otherwise(F.col("b"))
         .alias("bin")
