@@ -36,30 +36,23 @@ DATE_PATTERN = (
 )
 
 
-def _g(text: Column, idx: int) -> Column:
-    return F.nullif(F.regexp_extract(text, DATE_PATTERN, idx), F.lit(""))
-
-
 def _month_number(name: Column) -> Column:
-    return F.array_position(F.array(*[F.lit(m) for m in MONTHS]), name)
+    months = F.expr("array(" + ", ".join(f"'{m}'" for m in MONTHS) + ")")
+    return F.array_position(months, name)
 
 
 def _ymd(year: Column, month: Column, day: Column) -> Column:
-    text = F.concat_ws(
-        "-", year, F.lpad(month.cast("string"), 2, "0"), F.lpad(day.cast("string"), 2, "0")
-    )
+    text = F.concat_ws("-", year, F.lpad(month.cast("string"), 2, "0"), F.lpad(day.cast("string"), 2, "0"))
     return F.try_to_date(text, "yyyy-MM-dd")
 
 
 def parse_release_date(text: Column) -> Column:
     """Date from flattened release-date text, or NULL."""
-    form1 = _ymd(_g(text, 3), _month_number(_g(text, 1)), _g(text, 2))
-    form2 = _ymd(_g(text, 4), _g(text, 5), _g(text, 6))
-    form3 = _ymd(_g(text, 8), _month_number(_g(text, 7)), F.lit("01"))
-    form4 = _ymd(_g(text, 9), F.lit("01"), F.lit("01"))
+    g = {i: F.nullif(F.regexp_extract(text, DATE_PATTERN, i), F.lit("")) for i in range(1, 10)}
+    one = F.lit("01")
     return (
-        F.when(_g(text, 1).isNotNull(), form1)
-        .when(_g(text, 4).isNotNull(), form2)
-        .when(_g(text, 7).isNotNull(), form3)
-        .when(_g(text, 9).isNotNull(), form4)
+        F.when(g[1].isNotNull(), _ymd(g[3], _month_number(g[1]), g[2]))
+        .when(g[4].isNotNull(), _ymd(g[4], g[5], g[6]))
+        .when(g[7].isNotNull(), _ymd(g[8], _month_number(g[7]), one))
+        .when(g[9].isNotNull(), _ymd(g[9], one, one))
     )

@@ -58,22 +58,17 @@ def matches_grouped(text: Column) -> Column:
     return text.rlike("(?iU)" + GROUPED)
 
 
-def _group(text: Column, idx: int) -> Column:
-    return F.nullif(F.regexp_extract(text, _EXTRACT_JAVA, idx), F.lit(""))
-
-
 def parse_amount(text: Column) -> Column:
     """Dollars from prepared text (ranges collapsed, citations stripped).
 
     Returns a double; NULL when neither form matches or the number is unreadable.
     """
-    number = _group(text, 2).try_cast("decimal(30,9)")
-    unit = F.lower(_group(text, 3))
-    scale = F.when(unit == "m", F.lit(Decimal(10**6))).when(unit == "b", F.lit(Decimal(10**9)))
-    word_value = (number * scale).cast("double")
-    grouped = _group(text, 4)
+    empty = F.lit("")
+    word, number, unit, grouped = (F.nullif(F.regexp_extract(text, _EXTRACT_JAVA, i), empty) for i in (1, 2, 3, 4))
+    scale = F.when(F.lower(unit) == "m", F.lit(Decimal(10**6))).otherwise(F.lit(Decimal(10**9)))
+    word_value = (number.try_cast("decimal(30,9)") * scale).cast("double")
     grouped_value = F.regexp_replace(grouped, r"(?U)[\$\s,]", "").try_cast("double")
-    return F.when(_group(text, 1).isNotNull(), word_value).otherwise(grouped_value)
+    return F.when(word.isNotNull(), word_value).otherwise(grouped_value)
 
 
 def box_office_text(text: Column) -> Column:

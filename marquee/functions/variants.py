@@ -72,10 +72,11 @@ def string_array(v: Column) -> Column:
     (non-strings as compact JSON text). JSON null or absent gives NULL; any
     other scalar becomes a one-element array of its JSON text.
     """
+    schema = F.schema_of_variant(v)
     return (
-        F.when(~has_value(v), F.lit(None).cast("array<string>"))
-        .when(_is_string(v), F.array(F.variant_get(v, "$", "string")))
-        .when(F.schema_of_variant(v).startswith("ARRAY"), _elements(v))
+        F.when(v.isNull() | F.is_variant_null(v), F.lit(None).cast("array<string>"))
+        .when(schema == "STRING", F.array(F.variant_get(v, "$", "string")))
+        .when(schema.startswith("ARRAY"), _elements(v))
         .otherwise(F.array(F.to_json(v)))
     )
 
@@ -86,10 +87,11 @@ def flatten_text(v: Column, sep: str = "") -> Column:
     Non-string elements and non-list scalars appear as compact JSON text.
     JSON null or absent gives NULL.
     """
+    schema = F.schema_of_variant(v)
     return (
-        F.when(~has_value(v), F.lit(None).cast("string"))
-        .when(_is_string(v), F.variant_get(v, "$", "string"))
-        .when(F.schema_of_variant(v).startswith("ARRAY"), F.array_join(_elements(v), sep))
+        F.when(v.isNull() | F.is_variant_null(v), F.lit(None).cast("string"))
+        .when(schema == "STRING", F.variant_get(v, "$", "string"))
+        .when(schema.startswith("ARRAY"), F.array_join(_elements(v), sep))
         .otherwise(F.to_json(v))
     )
 

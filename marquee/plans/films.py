@@ -56,8 +56,14 @@ def first_per_film(recs: DataFrame) -> DataFrame:
 
 
 def surviving_films(raw: DataFrame) -> DataFrame:
-    """Shaped, deduplicated film records: ``rec_no, record, rec, alt_titles, imdb_id``."""
-    return first_per_film(with_film_id(shape_records(film_records(parse_wiki(raw)))))
+    """Shaped, deduplicated film records: ``rec_no, record, rec, imdb_id, alt_titles``.
+
+    Folding and merging never touch the link the id comes from, so records
+    are deduplicated first and only the survivors are reshaped. This also
+    keeps predicates that Spark derives on ``imdb_id`` (such as the join's
+    not-null filter) cheap when they are pushed down to the scan.
+    """
+    return shape_records(first_per_film(with_film_id(film_records(parse_wiki(raw)))))
 
 
 def _kept_flags(survivors: DataFrame, keys: list[str]) -> dict[str, Column]:

@@ -48,7 +48,7 @@ class FilmInputs:
     @cached_property
     def survivors(self) -> DataFrame:
         """Shaped first records: alternate titles folded, synonym keys merged."""
-        return films.surviving_films(self.raw_wiki)
+        return films.shape_records(self.first_records)
 
     @cached_property
     def clean_wiki(self) -> DataFrame:
