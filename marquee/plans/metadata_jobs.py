@@ -110,3 +110,42 @@ def metadata_duplicate_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
 def scan_csv_dirty(spark: SparkSession, path: str) -> DataFrame:
     """Read metadata CSV files as all-text columns in file order."""
     return read_csv_text(spark, path, rules.METADATA_COLUMNS)
+
+
+# Reference SQL (DuckDB dialect) over a view ``movies_metadata`` of the input.
+
+SOUND_METADATA_SQL = """
+SELECT * EXCLUDE (adult) FROM movies_metadata WHERE adult = 'False'
+"""
+
+QUARANTINED_METADATA_SQL = """
+SELECT * FROM movies_metadata WHERE adult IS NULL OR adult NOT IN ('True', 'False')
+"""
+
+VIDEO_FLAG_SQL = """
+SELECT imdb_id, coalesce(video = 'True', false) AS video FROM movies_metadata
+"""
+
+_INT = r"'^\s*[+-]?\d+\s*$'"
+_NUM = r"'^\s*[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?\s*$'"
+
+
+def _lenient(col: str, kind: str) -> str:
+    pattern = _INT if kind == "BIGINT" else _NUM
+    return f"CASE WHEN regexp_matches({col}, {pattern}) THEN try_cast(trim({col}) AS {kind}) END AS {col}"
+
+
+LENIENT_NUMBERS_SQL = (
+    "SELECT imdb_id, "
+    + ", ".join(
+        [_lenient(c, "BIGINT") for c in ("id", "budget", "vote_count")]
+        + [_lenient(c, "DOUBLE") for c in ("revenue", "runtime", "popularity", "vote_average")]
+    )
+    + " FROM movies_metadata"
+)
+
+METADATA_NULL_PROFILE_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{c}' AS column_name, count(*) FILTER (WHERE {c} IS NULL)::BIGINT AS nulls, "
+    f"count({c})::BIGINT AS non_nulls FROM movies_metadata"
+    for c in rules.METADATA_COLUMNS
+)

@@ -129,3 +129,69 @@ def fill_nulls(spark: SparkSession, tables_dir: str) -> DataFrame:
 def scan_csv_typed(spark: SparkSession, path: str) -> DataFrame:
     """Read ratings CSV files with the declared ratings schema."""
     return read_csv_typed(spark, path, rules.RATINGS_SCHEMA)
+
+
+# Reference SQL (DuckDB dialect) over a view ``ratings`` of the input.
+
+RATINGS_TABLE_SQL = """
+SELECT userId, movieId, rating, timestamp FROM ratings
+"""
+
+RATING_TIMES_SQL = """
+SELECT userId, movieId, rating, make_timestamp(timestamp * 1000000) AS timestamp FROM ratings
+"""
+
+RATING_VALUE_COUNTS_SQL = """
+SELECT rating, count(*)::BIGINT AS count FROM ratings
+GROUP BY rating ORDER BY count DESC, rating ASC NULLS LAST
+"""
+
+RATERS_PER_FILM_AND_VALUE_SQL = """
+SELECT movieId, rating, count(userId)::BIGINT AS count FROM ratings
+WHERE movieId IS NOT NULL AND rating IS NOT NULL
+GROUP BY movieId, rating
+"""
+
+
+def _cell(v: float) -> str:
+    name = combine.value_label(rules.RATING_PREFIX, v)
+    return (
+        f"CASE WHEN count(*) FILTER (WHERE rating = {v}) > 0 "
+        f"THEN count(userId) FILTER (WHERE rating = {v}) END::BIGINT AS {name}"
+    )
+
+
+RATING_DISTRIBUTION_SQL = (
+    "SELECT movieId, "
+    + ", ".join(_cell(v) for v in rules.RATING_VALUES)
+    + " FROM ratings WHERE movieId IS NOT NULL AND rating IS NOT NULL GROUP BY movieId"
+)
+
+RATING_SUMMARY_SQL = """
+SELECT count(rating)::BIGINT AS count, avg(rating) AS mean, stddev_samp(rating) AS stddev,
+       min(rating) AS min, quantile_cont(rating, 0.25) AS q25, quantile_cont(rating, 0.5) AS median,
+       quantile_cont(rating, 0.75) AS q75, max(rating) AS max
+FROM ratings
+"""
+
+RATING_HISTOGRAM_SQL = """
+WITH b AS (SELECT min(rating) AS lo, max(rating) AS hi FROM ratings),
+     w AS (SELECT lo, hi, (hi - lo) / 10.0 AS width FROM b WHERE lo IS NOT NULL),
+     bins AS (SELECT (range + 1)::INTEGER AS bin FROM range(10)),
+     rated AS (
+       SELECT CASE WHEN w.width = 0 THEN 1
+                   ELSE least(greatest(floor((r.rating - w.lo) / w.width) + 1, 1), 10) END::INTEGER AS bin
+       FROM ratings r, w WHERE r.rating IS NOT NULL)
+SELECT bins.bin, w.lo + (bins.bin - 1) * w.width AS lower, w.lo + bins.bin * w.width AS upper,
+       (SELECT count(*) FROM rated WHERE rated.bin = bins.bin)::BIGINT AS count
+FROM bins, w
+"""
+
+FILM_RATING_STATS_SQL = """
+SELECT movieId, count(*)::BIGINT AS ratings, avg(rating) AS mean_rating,
+       count(DISTINCT userId)::BIGINT AS raters,
+       make_timestamp(min(timestamp) * 1000000) AS first_rated,
+       make_timestamp(max(timestamp) * 1000000) AS last_rated
+FROM ratings WHERE movieId IS NOT NULL AND rating IS NOT NULL
+GROUP BY movieId
+"""

@@ -280,3 +280,54 @@ def filter_not_null(spark: SparkSession, tables_dir: str) -> DataFrame:
 def clean_wiki(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One typed row per film id with parsed money, release date and running time."""
     return FilmInputs(spark, tables_dir).clean_wiki
+
+
+# Reference SQL (DuckDB dialect) over a view ``wiki_movies`` of the input.
+
+def _has_key(key: str) -> str:
+    return f"list_contains(json_keys(record), '{key}')"
+
+
+FILM_RECORDS_SQL = (
+    "SELECT rec_no, record FROM wiki_movies WHERE ("
+    + " OR ".join(_has_key(k) for k in rules.DIRECTOR_KEYS)
+    + ") AND "
+    + " AND ".join(_has_key(k) for k in rules.REQUIRED_KEYS)
+    + " AND "
+    + " AND ".join(f"NOT {_has_key(k)}" for k in rules.EXCLUDED_KEYS)
+)
+
+FILM_IDS_SQL = r"""
+SELECT rec_no,
+       CASE WHEN json_type(record, '$.imdb_link') = 'VARCHAR'
+            THEN nullif(regexp_extract(record ->> '$.imdb_link', 'tt\d{7}'), '') END AS imdb_id
+FROM wiki_movies
+"""
+
+FIRST_FILM_RECORDS_SQL = f"""
+WITH films AS ({FILM_RECORDS_SQL}),
+ids AS (
+  SELECT rec_no, record,
+         CASE WHEN json_type(record, '$.imdb_link') = 'VARCHAR'
+              THEN nullif(regexp_extract(record ->> '$.imdb_link', 'tt\\d{{7}}'), '') END AS imdb_id
+  FROM films)
+SELECT rec_no, imdb_id, record FROM ids
+QUALIFY row_number() OVER (PARTITION BY imdb_id ORDER BY rec_no) = 1
+"""
+
+LAST_RECORDS_SQL = """
+SELECT rec_no, record FROM wiki_movies ORDER BY rec_no DESC LIMIT 5
+"""
+
+KEY_CENSUS_SQL = """
+WITH pairs AS (
+  SELECT json_type(record, '$."' || replace(k, '"', '\\"') || '"') AS t
+       , k AS key
+  FROM wiki_movies, unnest(json_keys(record)) AS u(k))
+SELECT key, count(*)::BIGINT AS records,
+       count(*) FILTER (WHERE t = 'NULL')::BIGINT AS nulls,
+       count(*) FILTER (WHERE t = 'VARCHAR')::BIGINT AS strings,
+       count(*) FILTER (WHERE t = 'ARRAY')::BIGINT AS lists,
+       count(*) FILTER (WHERE t NOT IN ('NULL', 'VARCHAR', 'ARRAY'))::BIGINT AS others
+FROM pairs GROUP BY key
+"""
