@@ -73,21 +73,25 @@ def pivot_counts(
 
 
 def count_wide(
-    df: DataFrame, index: str, column: str, values: Sequence, counted: str, prefix: str
+    df: DataFrame, index: str | Sequence[str], column: str, values: Sequence, counted: str, prefix: str
 ) -> DataFrame:
-    """Per ``index``: for each listed value, the non-NULL ``counted`` among its rows.
+    """Per ``index`` (one column or several): for each listed value, the non-NULL ``counted`` among its rows.
 
     Equivalent to :func:`group_count` then :func:`pivot_counts`, in one
     aggregate: a value with no rows is NULL, one whose rows all hold NULL
-    ``counted`` is 0. Rows with NULL ``index`` or ``column`` are ignored.
+    ``counted`` is 0. Rows with a NULL index column or NULL ``column`` are ignored.
     """
-    kept = df.filter(F.col(index).isNotNull() & F.col(column).isNotNull())
+    keys = [index] if isinstance(index, str) else list(index)
+    cond = F.col(column).isNotNull()
+    for k in keys:
+        cond = cond & F.col(k).isNotNull()
+    kept = df.filter(cond)
     cells = []
     for v in values:
         hit = F.col(column) == F.lit(v)
         cells.append(
             F.when(F.count_if(hit) > 0, F.count_if(hit & F.col(counted).isNotNull())).alias(value_label(prefix, v))
         )
-    return kept.groupBy(index).agg(*cells)
+    return kept.groupBy(*keys).agg(*cells)
 
 

@@ -121,3 +121,30 @@ def source_agreement_report(spark: SparkSession, tables_dir: str) -> DataFrame:
         entries.append(F.struct(F.lit(field).alias("field"), outcome.alias("outcome")))
     per_pair = pairs.select(F.explode(F.array(*entries)).alias("e")).select("e.field", "e.outcome")
     return per_pair.groupBy("field", "outcome").agg(F.count(F.lit(1)).alias("pairs"))
+
+
+# Release-date gap bands in days, as (label, smallest gap); a gap falls in the
+# last band whose smallest gap it reaches.
+LAG_BANDS = [("same day", 0), ("within a week", 1), ("within a month", 8), ("within a year", 31), ("over a year", 366)]
+
+
+def release_date_lag(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Joined pairs counted by how far apart the two sources put the release date.
+
+    Sizes the disagreement the contradictory-date rule targets. Columns:
+    ``band`` (position in :data:`LAG_BANDS`, or ``len(LAG_BANDS)`` when
+    either date is missing), ``lag``, ``pairs``, ``metadata_later`` (pairs
+    whose metadata date is the later one). Bands without pairs are left out.
+    """
+    pairs = FilmInputs(spark, tables_dir).pairs
+    gap = F.abs(F.datediff(F.col("release_date_kaggle"), F.col("release_date_wiki")))
+    band = F.when(gap.isNull(), F.lit(len(LAG_BANDS)))
+    for i in reversed(range(len(LAG_BANDS))):
+        band = band.when(gap >= LAG_BANDS[i][1], F.lit(i))
+    names = F.array(*[F.lit(name) for name, _ in LAG_BANDS], F.lit("undecidable"))
+    label = F.element_at(names, band + 1)
+    later = F.col("release_date_kaggle") > F.col("release_date_wiki")
+    banded = pairs.select(band.alias("band"), label.alias("lag"), later.alias("later"))
+    return banded.groupBy("band", "lag").agg(
+        F.count(F.lit(1)).alias("pairs"), F.count_if(F.coalesce(F.col("later"), F.lit(False))).alias("metadata_later")
+    )

@@ -104,6 +104,21 @@ def raters_per_film_approx(spark: SparkSession, tables_dir: str) -> DataFrame:
     return rated.groupBy("movieId").agg(F.approx_count_distinct("userId", RATERS_RSD).alias("raters"))
 
 
+def rating_counts_by_month(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per film and UTC calendar month, the number of ratings of each half-star value.
+
+    Shows how a film's reception shifts over time. ``month`` is the first
+    day of the month; rows without a time are left out. One partial
+    aggregate on ``(movieId, month)``, then one shuffle.
+    """
+    ratings = FilmInputs(spark, tables_dir).ratings
+    month = F.trunc(F.to_date(casts.epoch_seconds_to_utc(F.col("timestamp"))), "month")
+    dated = ratings.withColumn("month", month)
+    return combine.count_wide(
+        dated, ["movieId", "month"], "rating", rules.RATING_VALUES, "userId", rules.RATING_PREFIX
+    )
+
+
 def movies_with_ratings(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every reconciled film with its rating distribution (NULL where unrated)."""
     return FilmInputs(spark, tables_dir).movies_with_ratings
@@ -167,6 +182,12 @@ RATING_DISTRIBUTION_SQL = (
     + " FROM ratings WHERE movieId IS NOT NULL AND rating IS NOT NULL GROUP BY movieId"
 )
 
+MONTHLY_RATING_DISTRIBUTION_SQL = (
+    "SELECT movieId, date_trunc('month', DATE '1970-01-01' + floor(timestamp / 86400)::INTEGER)::DATE AS month, "
+    + ", ".join(_cell(v) for v in rules.RATING_VALUES)
+    + " FROM ratings WHERE movieId IS NOT NULL AND rating IS NOT NULL AND timestamp IS NOT NULL GROUP BY 1, 2"
+)
+
 RATING_SUMMARY_SQL = """
 SELECT count(rating)::BIGINT AS count, avg(rating) AS mean, stddev_samp(rating) AS stddev,
        min(rating) AS min, quantile_cont(rating, 0.25) AS q25, quantile_cont(rating, 0.5) AS median,

@@ -23,6 +23,7 @@ CASES = [
     (rating_jobs.group_count, rating_jobs.RATERS_PER_FILM_AND_VALUE_SQL, False),
     (rating_jobs.rating_counts, rating_jobs.RATING_DISTRIBUTION_SQL, False),
     (rating_jobs.pivot_counts, rating_jobs.RATING_DISTRIBUTION_SQL, False),
+    (rating_jobs.rating_counts_by_month, rating_jobs.MONTHLY_RATING_DISTRIBUTION_SQL, False),
     (rating_jobs.describe_numeric, rating_jobs.RATING_SUMMARY_SQL, False),
     (rating_jobs.histogram, rating_jobs.RATING_HISTOGRAM_SQL, False),
     (rating_jobs.film_rating_stats, rating_jobs.FILM_RATING_STATS_SQL, False),

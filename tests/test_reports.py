@@ -230,3 +230,20 @@ def test_approximate_rating_jobs_within_bounds(spark, tables, m):
     assert set(approx) == {int(k) for k in exact}
     for movie, n in exact.items():
         assert abs(approx[int(movie)] - n) <= 0.05 * n
+
+
+def test_release_date_lag(spark, tables, m):
+    bands = movie_jobs.LAG_BANDS
+    want = Counter()
+    for w, x in m["pairs"]:
+        a, b = w["release_date"], x["release_date"]
+        if a is None or b is None:
+            key = (len(bands), "undecidable")
+        else:
+            gap = abs((b - a).days)
+            i = max(j for j, (_, low) in enumerate(bands) if gap >= low)
+            key = (i, bands[i][0])
+        n, later = want.get(key, (0, 0))
+        want[key] = (n + 1, later + (a is not None and b is not None and b > a))
+    got = rows_of(movie_jobs.release_date_lag(spark, tables))
+    assert brute.bag(got) == brute.bag((k[0], k[1], n, later) for k, (n, later) in want.items())
