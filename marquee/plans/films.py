@@ -98,20 +98,30 @@ def typed_wiki(survivors: DataFrame) -> DataFrame:
     def gated(key: str, expr: Column) -> Column:
         return F.when(kept[key], expr)
 
+    # The parsers reference their text in several CASE branches, where Spark
+    # does not share a common subexpression; flattening the texts in their own
+    # projection first makes each one computed once per record.
+    texts = {
+        "box_office": variants.flatten_text(field(rules.BOX_OFFICE_KEY), ""),
+        "budget": variants.flatten_text(field(rules.BUDGET_KEY), ""),
+        "release_date": variants.flatten_text(field(rules.RELEASE_DATE_KEY), ""),
+        "running_time": variants.flatten_text(field(rules.RUNNING_TIME_KEY), " "),
+    }
+    flat = survivors.select("rec_no", "imdb_id", "rec", *[e.alias(f"_{n}_text") for n, e in texts.items()])
+
+    def text(name: str) -> Column:
+        return F.col(f"_{name}_text")
+
     out = [F.col("rec_no"), F.when(kept["imdb_id"], F.col("imdb_id")).alias("imdb_id")]
     out += [gated(k, variants.text_or_json(field(k))).alias(name) for name, k in rules.WIKI_TEXT_FIELDS]
     out += [
-        gated(rules.BOX_OFFICE_KEY, money.parse_box_office(variants.flatten_text(field(rules.BOX_OFFICE_KEY), ""))).alias("box_office"),
-        gated(rules.BUDGET_KEY, money.parse_budget(variants.flatten_text(field(rules.BUDGET_KEY), ""))).alias("budget"),
-        gated(
-            rules.RELEASE_DATE_KEY, dates.parse_release_date(variants.flatten_text(field(rules.RELEASE_DATE_KEY), ""))
-        ).alias("release_date"),
-        gated(
-            rules.RUNNING_TIME_KEY, durations.parse_minutes(variants.flatten_text(field(rules.RUNNING_TIME_KEY), " "))
-        ).alias("running_time"),
+        gated(rules.BOX_OFFICE_KEY, money.parse_box_office(text("box_office"))).alias("box_office"),
+        gated(rules.BUDGET_KEY, money.parse_budget(text("budget"))).alias("budget"),
+        gated(rules.RELEASE_DATE_KEY, dates.parse_release_date(text("release_date"))).alias("release_date"),
+        gated(rules.RUNNING_TIME_KEY, durations.parse_minutes(text("running_time"))).alias("running_time"),
     ]
     out += [gated(k, variants.string_array(field(k))).alias(name) for name, k in rules.WIKI_LIST_FIELDS]
-    return survivors.select(*out)
+    return flat.select(*out)
 
 
 def clean_wiki_records(raw: DataFrame) -> DataFrame:

@@ -26,12 +26,15 @@ def parse_records(df: DataFrame, text_col: str = "record", order_col: str = "rec
 
     ``rec`` is the parsed object; the original text is kept for callers that
     must return records unchanged.
+
+    The parse is the output of a one-element ``explode`` (one row in, one row
+    out, a NULL parse included). The optimizer would push a filter on a
+    projected ``rec`` below the projection and substitute the whole parse into
+    every key test, parsing each record several times; a filter on a
+    generator's output stays above it, so each record is parsed once.
     """
-    return df.select(
-        F.col(order_col),
-        F.col(text_col),
-        F.from_json(F.col(text_col), RECORD_TYPE).alias("rec"),
-    )
+    parsed = F.explode(F.array(F.from_json(F.col(text_col), RECORD_TYPE))).alias("rec")
+    return df.select(F.col(order_col), F.col(text_col), parsed)
 
 
 def read_json_arrays(spark: SparkSession, path: str) -> DataFrame:
