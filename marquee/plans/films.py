@@ -25,6 +25,7 @@ from marquee.operators import columns as cols
 from marquee.operators import combine, records, rows
 from marquee.plans import rules
 from marquee.sources.records import parse_records
+from marquee.sources.tables import shared_dir
 
 
 def parse_wiki(raw: DataFrame) -> DataFrame:
@@ -86,7 +87,15 @@ def _kept_flags(survivors: DataFrame, keys: list[str]) -> dict[str, Column]:
 
 
 def typed_wiki(survivors: DataFrame) -> DataFrame:
-    """Survivors to typed columns; sparse fields become all NULL."""
+    """Survivors to typed columns; sparse fields become all NULL.
+
+    The survivors feed two passes - the fill flags and the typed columns - so
+    they are checkpointed to the session's shared checkpoint folder first:
+    the records are parsed and shuffled once, and a lost executor does not
+    re-run the deduplication.
+    """
+    shared_dir(survivors.sparkSession)
+    survivors = survivors.checkpoint(eager=True)
     keys = [k for _, k in rules.WIKI_TEXT_FIELDS]
     keys += [rules.BOX_OFFICE_KEY, rules.BUDGET_KEY, rules.RELEASE_DATE_KEY, rules.RUNNING_TIME_KEY]
     keys += [k for _, k in rules.WIKI_LIST_FIELDS]
