@@ -177,3 +177,15 @@ def test_key_census_and_widen(spark):
     assert wide.columns == ["rec_no", "a", "B", "c", "b#2"]
     got = wide.orderBy("rec_no").collect()
     assert got[0]["a"] == '"x"' and got[1]["a"] == '["x"]' and got[2]["a"] is None and got[0]["c"] == "null"
+
+
+def test_column_selection_renaming_and_prefixing(spark):
+    df = spark.createDataFrame([(1, "a", None, 2.5), (1, "a", None, 2.5)], "id long, `Title x` string, `a.b` string, v double")
+    picked = cols.select_columns(df, ["v", "a.b", "Title x"])
+    assert picked.columns == ["v", "a.b", "Title x"] and picked.count() == 2
+    assert cols.drop_columns(df, ["a.b", "missing"]).columns == ["id", "Title x", "v"]
+    renamed = cols.rename_columns(df, {"Title x": "title", "v": "value"})
+    assert renamed.columns == ["id", "title", "a.b", "value"]
+    assert [tuple(r) for r in renamed.collect()] == [(1, "a", None, 2.5)] * 2
+    prefixed = cols.prefix_columns(df, "rating_", keep=["id"])
+    assert prefixed.columns == ["id", "rating_Title x", "rating_a.b", "rating_v"]
