@@ -97,6 +97,11 @@ def describe_numeric(df: DataFrame, column: str) -> DataFrame:
 
     Quartiles interpolate linearly at rank ``p * (count - 1)``. NULLs are
     ignored; with no values the count is 0 and the rest NULL.
+
+    The exact quartiles keep one count per distinct value (merged partially
+    in every task), so memory follows the number of distinct values, not
+    rows: small for ratings' ten half-star values. A continuous column at
+    scale should use ``percentile_approx`` instead.
     """
     x = _c(column).cast("double")
     q = F.percentile(x, F.array(F.lit(0.25), F.lit(0.5), F.lit(0.75)))
