@@ -235,17 +235,37 @@ def money_parse_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
 def wiki_duplicates_dropped(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Film records dropped as later duplicates of an id, with the record kept instead.
 
-    The kept record per id comes from one partial aggregate (lowest
-    ``rec_no`` and its text), joined back NULL-safely on the id.
+    Records without an id form one group, which may hold a large share of
+    all records, so it never moves through a shuffle: its first record is one
+    collected row, and every other such record is compared with it in place.
+    Records with an id get their id's first record from one partial
+    aggregate joined back on the id.
     """
     kept = FilmInputs(spark, tables_dir).film_records.select("rec_no", "imdb_id", "record")
-    firsts = kept.groupBy(F.col("imdb_id").alias("first_id")).agg(
+    out = ["rec_no", "imdb_id", "kept_rec_no", "exact_copy"]
+
+    with_id = kept.filter(F.col("imdb_id").isNotNull())
+    firsts = with_id.groupBy("imdb_id").agg(
         F.min("rec_no").alias("kept_rec_no"), F.min_by("record", "rec_no").alias("kept_record")
     )
-    joined = kept.join(firsts, F.col("imdb_id").eqNullSafe(F.col("first_id")), "inner")
-    return joined.filter(F.col("rec_no") != F.col("kept_rec_no")).select(
-        "rec_no", "imdb_id", "kept_rec_no", (F.col("record") == F.col("kept_record")).alias("exact_copy")
+    by_id = (
+        with_id.join(firsts, "imdb_id", "inner")
+        .filter(F.col("rec_no") != F.col("kept_rec_no"))
+        .withColumn("exact_copy", F.col("record") == F.col("kept_record"))
+        .select(*out)
+    )
+
+    no_id = kept.filter(F.col("imdb_id").isNull())
+    first = no_id.agg(F.min("rec_no").alias("r"), F.min_by("record", "rec_no").alias("t")).first()
+    if first is None or first["r"] is None:
+        return by_id
+    without_id = no_id.filter(F.col("rec_no") != F.lit(first["r"])).select(
+        "rec_no",
+        "imdb_id",
+        F.lit(first["r"]).cast("long").alias("kept_rec_no"),
+        (F.col("record") == F.lit(first["t"])).alias("exact_copy"),
     )
+    return by_id.unionByName(without_id)
 
 
 def head_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
