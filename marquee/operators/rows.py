@@ -76,18 +76,6 @@ def dedup_keep_first(df: DataFrame, keys: Sequence[str], order_col: str) -> Data
     return df.withColumn("_rank", F.row_number().over(w)).filter(F.col("_rank") == 1).drop("_rank")
 
 
-def first_of_group(df: DataFrame, keys: Sequence[str], order_col: str, out: str) -> DataFrame:
-    """Add ``out``: the lowest ``order_col`` among rows sharing the key.
-
-    Aggregates the key's minimum with a partial (map-side) aggregate and joins
-    it back, so a hot key is pre-reduced before any shuffle. NULL keys form one
-    group.
-    """
-    firsts = df.groupBy(*keys).agg(F.min(order_col).alias(out))
-    cond = [df[k].eqNullSafe(firsts[k]) for k in keys]
-    return df.join(firsts, cond, "inner").select(df["*"], firsts[out])
-
-
 def head_rows(df: DataFrame, order_col: str, n: int = 5) -> DataFrame:
     """The first ``n`` rows in ``order_col`` order (a top-k, not a sort)."""
     return df.orderBy(F.col(order_col).asc()).limit(n)
