@@ -12,12 +12,12 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-INTEGER_TEXT = r"^\s*[+-]?\d+\s*$"
-NUMBER_TEXT = r"^\s*[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?\s*$"
+INTEGER_TEXT = r"(?U)^\s*[+-]?[0-9]+\s*$"
+NUMBER_TEXT = r"(?U)^\s*[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\s*$"
 
 
 def _trimmed(text: Column) -> Column:
-    return F.regexp_replace(text, r"^\s+|\s+$", "")
+    return F.regexp_replace(text, r"(?U)^\s+|\s+$", "")
 
 
 def is_integer_text(text: Column) -> Column:
@@ -37,7 +37,8 @@ def to_long_lenient(text: Column) -> Column:
 
 def to_double_lenient(text: Column) -> Column:
     """Numeric text to ``double``; anything else gives NULL (no NaN or inf)."""
-    return F.when(is_number_text(text), _trimmed(text).try_cast("double"))
+    number = _trimmed(text).try_cast("double")
+    return F.when(is_number_text(text) & (F.abs(number) < F.lit(float("inf"))), number)
 
 
 def to_boolean_exact(text: Column, true_text: str = "True") -> Column:
@@ -61,12 +62,12 @@ def fail(message: str, column: Column) -> Column:
 
 
 def to_long_strict(text: Column, name: str, allow_null: bool = True) -> Column:
-    """Integer text to ``long``; a non-integer value fails the job.
+    """Integer text to ``long``; a non-integer value, or one too large, fails the job.
 
     With ``allow_null=False`` a NULL fails too, as an integer cast of a
     missing value does.
     """
-    ok = is_integer_text(text)
+    ok = to_long_lenient(text).isNotNull()
     if allow_null:
         ok = text.isNull() | ok
     return F.when(ok, to_long_lenient(text)).otherwise(fail(f"{name} is not an integer", text))
@@ -74,7 +75,7 @@ def to_long_strict(text: Column, name: str, allow_null: bool = True) -> Column:
 
 def to_double_strict(text: Column, name: str) -> Column:
     """Numeric text to ``double``; a non-NULL non-number fails the job."""
-    ok = text.isNull() | is_number_text(text)
+    ok = text.isNull() | to_double_lenient(text).isNotNull()
     return F.when(ok, to_double_lenient(text)).otherwise(fail(f"{name} is not a number", text))
 
 

@@ -44,7 +44,9 @@ def has_value(v: Column) -> Column:
 def compact_json(v: Column) -> Column:
     """Compact JSON text of a variant (no spaces, non-ASCII kept as is).
 
-    JSON null gives the text ``null``; an absent value gives SQL NULL.
+    JSON null gives the text ``null``; an absent value gives SQL NULL. The text
+    is written anew from the value: object keys come sorted, and numbers in
+    their shortest form (``1.50`` as ``1.5``).
     """
     return F.to_json(v)
 

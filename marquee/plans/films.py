@@ -67,6 +67,28 @@ def surviving_films(raw: DataFrame) -> DataFrame:
     return shape_records(first_per_film(with_film_id(film_records(parse_wiki(raw)))))
 
 
+def typed_keys() -> list[str]:
+    """The merged record keys that become typed columns."""
+    fields = [k for _, k in rules.WIKI_TEXT_FIELDS + rules.WIKI_LIST_FIELDS]
+    return fields + [rules.BOX_OFFICE_KEY, rules.BUDGET_KEY, rules.RELEASE_DATE_KEY, rules.RUNNING_TIME_KEY]
+
+
+def typed_fields_only(recs: DataFrame) -> DataFrame:
+    """``rec_no, imdb_id, rec`` with only the keys, synonyms included, that the typed columns read.
+
+    Taken before the deduplication, so its shuffle carries a tenth of the keys
+    and none of the original text.
+    """
+    wanted = sorted({k for target in typed_keys() for k in [target, *rules.KEY_ALIASES.get(target, [])]})
+    keys = F.array(*[F.lit(k) for k in wanted])
+    return recs.select("rec_no", "imdb_id", F.map_filter("rec", lambda k, v: F.array_contains(keys, k)).alias("rec"))
+
+
+def first_typed_fields(recs: DataFrame) -> DataFrame:
+    """The first record per film id with merged synonym keys, holding only what the typed columns read."""
+    return records.merge_key_aliases(first_per_film(typed_fields_only(recs)), rules.KEY_ALIASES)
+
+
 def _kept_flags(survivors: DataFrame, keys: list[str]) -> dict[str, Column]:
     """Per key: is it filled in enough survivors to keep?
 
@@ -96,10 +118,7 @@ def typed_wiki(survivors: DataFrame) -> DataFrame:
     """
     shared_dir(survivors.sparkSession)
     survivors = survivors.checkpoint(eager=True)
-    keys = [k for _, k in rules.WIKI_TEXT_FIELDS]
-    keys += [rules.BOX_OFFICE_KEY, rules.BUDGET_KEY, rules.RELEASE_DATE_KEY, rules.RUNNING_TIME_KEY]
-    keys += [k for _, k in rules.WIKI_LIST_FIELDS]
-    kept = _kept_flags(survivors, keys)
+    kept = _kept_flags(survivors, typed_keys())
 
     def field(key: str) -> Column:
         return records.value_of(key)
@@ -122,7 +141,7 @@ def typed_wiki(survivors: DataFrame) -> DataFrame:
         return F.col(f"_{name}_text")
 
     out = [F.col("rec_no"), F.when(kept["imdb_id"], F.col("imdb_id")).alias("imdb_id")]
-    out += [gated(k, variants.text_or_json(field(k))).alias(name) for name, k in rules.WIKI_TEXT_FIELDS]
+    out += [gated(k, variants.string_value(field(k))).alias(name) for name, k in rules.WIKI_TEXT_FIELDS]
     out += [
         gated(rules.BOX_OFFICE_KEY, money.parse_box_office(text("box_office"))).alias("box_office"),
         gated(rules.BUDGET_KEY, money.parse_budget(text("budget"))).alias("budget"),
@@ -135,7 +154,7 @@ def typed_wiki(survivors: DataFrame) -> DataFrame:
 
 def clean_wiki_records(raw: DataFrame) -> DataFrame:
     """Raw ``(rec_no, record)`` rows to one typed row per film id."""
-    return typed_wiki(surviving_films(raw))
+    return typed_wiki(first_typed_fields(with_film_id(film_records(parse_wiki(raw)))))
 
 
 def metadata_checks(raw: DataFrame) -> Column:
@@ -145,9 +164,9 @@ def metadata_checks(raw: DataFrame) -> Column:
     whatever order Spark evaluates predicates in.
     """
     kept = F.col(rules.ADULT_FLAG).eqNullSafe(F.lit(rules.KEEP_ADULT))
-    budget_ok = casts.is_integer_text(F.col("budget"))
-    id_ok = F.col("id").isNull() | casts.is_integer_text(F.col("id"))
-    pop_ok = F.col("popularity").isNull() | casts.is_number_text(F.col("popularity"))
+    budget_ok = casts.to_long_lenient(F.col("budget")).isNotNull()
+    id_ok = F.col("id").isNull() | casts.to_long_lenient(F.col("id")).isNotNull()
+    pop_ok = F.col("popularity").isNull() | casts.to_double_lenient(F.col("popularity")).isNotNull()
     date_ok = F.col("release_date").isNull() | casts.is_date_text(F.col("release_date"))
     checks = [
         (budget_ok, "budget is not an integer", "budget"),

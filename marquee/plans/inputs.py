@@ -52,7 +52,7 @@ class FilmInputs:
 
     @cached_property
     def clean_wiki(self) -> DataFrame:
-        return films.typed_wiki(self.survivors)
+        return films.typed_wiki(films.first_typed_fields(self.film_records))
 
     @cached_property
     def raw_metadata(self) -> DataFrame:

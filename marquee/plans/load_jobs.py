@@ -77,18 +77,23 @@ def load_ratings_replace(spark: SparkSession, tables_dir: str, store: TableStore
 def row_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Row counts after each cleaning stage of the load."""
     inputs = FilmInputs(spark, tables_dir)
-    counts = inputs.rating_counts.select("movieId")
-    unrated = inputs.movies.join(counts, inputs.movies["kaggle_id"] == counts["movieId"], "left_anti")
-    return profile.stage_counts(
+    # The joined pairs are built once; the later stages are conditions on them.
+    rated = inputs.rating_counts.select("movieId")
+    pairs = inputs.pairs.withColumn("kept", ~F.coalesce(films.contradictory_dates(), F.lit(False)))
+    pairs = pairs.select("id", "kept").join(rated, F.col("id") == F.col("movieId"), "left")
+    joined = pairs.agg(
+        F.count(F.lit(1)).alias("joined"),
+        F.count_if("kept").alias("movies"),
+        F.count_if(F.col("kept") & F.col("movieId").isNull()).alias("unrated_movies"),
+    )
+    joined = joined.unpivot([], ["joined", "movies", "unrated_movies"], "stage", "rows")
+    return joined.unionByName(profile.stage_counts(
         [
             ("raw_wiki", inputs.raw_wiki),
             ("kept_wiki", inputs.film_records),
             ("deduped_wiki", inputs.clean_wiki),
             ("raw_metadata", inputs.raw_metadata),
             ("clean_metadata", inputs.clean_metadata),
-            ("joined", inputs.pairs),
-            ("movies", inputs.movies),
-            ("unrated_movies", unrated),
             ("ratings", inputs.ratings),
         ]
-    )
+    ))

@@ -13,7 +13,7 @@ from marquee.functions import casts
 from marquee.operators import profile, rows
 from marquee.plans import films, rules
 from marquee.plans.inputs import FilmInputs
-from marquee.sources.csv import read_csv_text
+from marquee.sources.csv import MISSING_MARKERS, read_csv_text
 
 
 def _sound(raw: DataFrame) -> DataFrame:
@@ -96,15 +96,17 @@ def metadata_duplicate_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Film ids held by more than one cleaned metadata row.
 
     ``rows`` counts the rows per id and ``distinct_rows`` the different rows
-    among them (all columns compared, NULL equal to NULL). Two partial
-    aggregates: rows are first counted per full row, then per id.
+    among them (all columns compared, NULL equal to NULL). Ids are counted
+    alone first, so that only the few rows with a repeated id are compared.
     """
     clean = FilmInputs(spark, tables_dir).clean_metadata.filter(F.col("id").isNotNull())
+    repeated = clean.groupBy("id").count().filter("count > 1").select("id")
+    clean = clean.join(repeated, "id", "left_semi")
     per_row = clean.groupBy(*clean.columns).agg(F.count(F.lit(1)).alias("_n"))
     per_id = per_row.groupBy("id").agg(
         F.sum("_n").cast("long").alias("rows"), F.count(F.lit(1)).alias("distinct_rows")
     )
-    return per_id.filter(F.col("rows") > 1)
+    return per_id
 
 
 def scan_csv_dirty(spark: SparkSession, path: str) -> DataFrame:
@@ -112,6 +114,11 @@ def scan_csv_dirty(spark: SparkSession, path: str) -> DataFrame:
     return read_csv_text(spark, path, rules.METADATA_COLUMNS)
 
 
+def scan_csv_null_tokens(spark: SparkSession, path: str) -> DataFrame:
+    """Read metadata CSV files as text, with the usual markers for missing values as NULL."""
+    return read_csv_text(spark, path, rules.METADATA_COLUMNS, MISSING_MARKERS)
+
+
 # Reference SQL (DuckDB dialect) over a view ``movies_metadata`` of the input.
 
 SOUND_METADATA_SQL = """

@@ -23,8 +23,8 @@ from marquee.functions import casts
 
 # Rank accuracy of the approximate median: relative rank error 1 / accuracy.
 MEDIAN_ACCURACY = 10000
-# Relative standard deviation of the distinct-rater estimate.
-RATERS_RSD = 0.01
+# Log2 of the registers of the distinct-rater sketch.
+RATERS_SKETCH = 14
 
 
 def _rated(ratings: DataFrame) -> DataFrame:
@@ -98,10 +98,14 @@ def median_rating_approx(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def raters_per_film_approx(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Approximate distinct raters per film (HyperLogLog++, 1% deviation)."""
+    """Approximate distinct raters per film, within 5% of the exact number.
+
+    The sketch lists raters exactly while they are few, so small films are
+    exact and send a few bytes each; large ones deviate by about 1%.
+    """
     ratings = FilmInputs(spark, tables_dir).ratings
     rated = ratings.filter(F.col("movieId").isNotNull() & F.col("userId").isNotNull())
-    return rated.groupBy("movieId").agg(F.approx_count_distinct("userId", RATERS_RSD).alias("raters"))
+    return rated.groupBy("movieId").agg(F.hll_sketch_estimate(F.hll_sketch_agg("userId", RATERS_SKETCH)).alias("raters"))
 
 
 def rating_counts_by_month(spark: SparkSession, tables_dir: str) -> DataFrame:

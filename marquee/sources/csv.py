@@ -11,14 +11,27 @@ inference pass, and files split across tasks.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 
-def read_csv_text(spark: SparkSession, path: str, columns: list[str] | None = None) -> DataFrame:
+#: Texts that data-frame readers commonly take for a missing value.
+MISSING_MARKERS = (
+    "#N/A", "#N/A N/A", "#NA", "-1.#IND", "-1.#QNAN", "-NaN", "-nan", "1.#IND", "1.#QNAN",
+    "<NA>", "N/A", "NA", "NULL", "NaN", "n/a", "nan", "null",
+)
+
+
+def read_csv_text(
+    spark: SparkSession, path: str, columns: list[str] | None = None, missing_markers: Sequence[str] = ()
+) -> DataFrame:
     """All-string columns from a dirty header CSV; empty fields become NULL.
 
+    So do fields whose whole text is one of ``missing_markers``.
+
     With ``columns`` the header must hold exactly those names, and they come
     back in that order.
     """
@@ -36,7 +49,8 @@ def read_csv_text(spark: SparkSession, path: str, columns: list[str] | None = No
         if missing:
             raise ValueError(f"CSV header lacks columns: {missing}")
         df = df.select(*columns)
-    return df.select(*[F.nullif(F.col(c), F.lit("")).alias(c) for c in df.columns])
+    absent = ["", *missing_markers]
+    return df.select(*[F.when(~F.col(c).isin(absent), F.col(c)).alias(c) for c in df.columns])
 
 
 def read_csv_typed(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:

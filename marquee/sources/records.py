@@ -13,7 +13,7 @@ from a list. Two inputs are supported:
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from marquee.functions import variants
@@ -21,11 +21,29 @@ from marquee.functions import variants
 RECORD_TYPE = "map<string,variant>"
 
 
+def _one_value_per_key(rec: Column) -> Column:
+    """A parsed object with each key once; a key written twice keeps its last value."""
+    keys = F.map_keys(rec)
+    names = F.array_distinct(keys)
+    last = F.transform(names, lambda k: F.element_at(F.map_values(rec), (F.size(rec) - F.array_position(F.reverse(keys), k) + 1).cast("int")))
+    return F.when(F.size(names) < F.size(rec), F.map_from_arrays(names, last)).otherwise(rec)
+
+
+def _parsed_object(text: Column, where: Column) -> Column:
+    """One-element array of the object in ``text``; text that holds none fails the job and names ``where``."""
+    bad = F.raise_error(F.concat(F.lit("not a JSON object: "), where.cast("string"))).cast(RECORD_TYPE)
+    return F.transform(
+        F.array(F.from_json(text, RECORD_TYPE)),
+        lambda rec: F.when(rec.isNull() & text.isNotNull(), bad).otherwise(_one_value_per_key(rec)),
+    )
+
+
 def parse_records(df: DataFrame, text_col: str = "record", order_col: str = "rec_no") -> DataFrame:
     """``(order_col, text_col)`` rows to ``(order_col, text_col, rec)``.
 
     ``rec`` is the parsed object; the original text is kept for callers that
-    must return records unchanged.
+    must return records unchanged. Text that is no JSON object fails the job,
+    naming its ``order_col``; a key repeated in one object keeps its last value.
 
     The parse is the output of a one-element ``explode`` (one row in, one row
     out, a NULL parse included). The optimizer would push a filter on a
@@ -33,7 +51,7 @@ def parse_records(df: DataFrame, text_col: str = "record", order_col: str = "rec
     every key test, parsing each record several times; a filter on a
     generator's output stays above it, so each record is parsed once.
     """
-    parsed = F.explode(F.array(F.from_json(F.col(text_col), RECORD_TYPE))).alias("rec")
+    parsed = F.explode(_parsed_object(F.col(text_col), F.concat(F.lit(f"{order_col} "), F.col(order_col)))).alias("rec")
     return df.select(F.col(order_col), F.col(text_col), parsed)
 
 
@@ -41,16 +59,21 @@ def read_json_arrays(spark: SparkSession, path: str) -> DataFrame:
     """Read files holding JSON arrays of objects into ``(ord, rec)`` rows.
 
     ``ord`` is a record's position over all files taken in file-name order,
-    counting from 0, so positional order survives any later shuffle.
+    counting from 0, so positional order survives any later shuffle. A file
+    that is no well-formed array of objects fails the job and is named.
     """
     files = spark.read.option("wholetext", True).text(path).select(
         F.col("_metadata.file_path").alias("file"), F.col("value")
     )
-    elems = files.select(
-        "file", F.posexplode(F.from_json("value", "array<" + RECORD_TYPE + ">")).alias("pos", "rec")
+    bad = F.raise_error(F.concat(F.lit("not a JSON array of objects: "), F.col("file")))
+    whole = F.transform(
+        F.array(F.from_json("value", "array<" + RECORD_TYPE + ">")),
+        lambda a: F.when(a.isNull() | F.exists(a, lambda r: r.isNull()), bad.cast("array<" + RECORD_TYPE + ">")).otherwise(
+            F.transform(a, _one_value_per_key)),
     )
-    # One row per file: its element count and the count of all files before it.
-    sizes = elems.groupBy("file").agg(F.count(F.lit(1)).alias("n"))
+    elems = files.select("file", F.explode(whole).alias("recs")).select("file", F.posexplode("recs").alias("pos", "rec"))
+    # One row per file: its element count, without parsing, and the count of all files before it.
+    sizes = files.select("file", F.json_array_length("value").alias("n"))
     before = Window.orderBy("file").rowsBetween(Window.unboundedPreceding, -1)
     offsets = sizes.select("file", F.coalesce(F.sum("n").over(before), F.lit(0)).alias("offset"))
     return elems.join(offsets, "file").select(

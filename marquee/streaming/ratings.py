@@ -5,22 +5,27 @@
   make it exactly-once: a stopped load restarted on the same checkpoint
   resumes where it left off, adding no row twice and losing none.
 * :func:`stream_rating_counts` keeps the per-film rating distribution
-  current. The per ``(movieId, rating)`` counts live in the checkpointed
-  state store (no watermark: a late row still counts); each micro-batch
-  rewrites the wide distribution table from that state, so replaying a batch
-  after a failure gives the same table.
+  current. Each micro-batch writes the counts of its own rows to a partition
+  named for the batch, so its work follows the batch's size, a late row still
+  counts, and a batch replayed after a failure replaces its own counts.
+  :func:`read_rating_counts` adds the batches up.
 """
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.errors import AnalysisException
 from pyspark.sql.streaming import StreamingQuery
 
 from marquee.operators import combine
 from marquee.plans import films, rules
 from marquee.sources.tables import fresh_dir, join_path
 
+log = logging.getLogger(__name__)
+
 
 def as_glob(path: str) -> str:
     """``path`` as a glob matching exactly itself.
@@ -34,13 +39,16 @@ def as_glob(path: str) -> str:
     return f"{head}[{last}]"
 
 
-def ratings_stream(spark: SparkSession, source: str, max_files_per_trigger: int = 1) -> DataFrame:
-    """Ratings Parquet files at ``source`` as a stream of bounded batches."""
-    return (
-        spark.readStream.schema(rules.RATINGS_SCHEMA)
-        .option("maxFilesPerTrigger", max_files_per_trigger)
-        .parquet(as_glob(source))
-    )
+def ratings_stream(spark: SparkSession, source: str, max_files_per_trigger: int = 1, fmt: str = "parquet") -> DataFrame:
+    """Ratings files at ``source`` as a stream of bounded batches.
+
+    ``fmt`` is ``parquet`` or ``csv``. CSV files have a header; a line with a
+    missing or surplus field or unreadable number fails the load.
+    """
+    reader = spark.readStream.schema(rules.RATINGS_SCHEMA).option("maxFilesPerTrigger", max_files_per_trigger)
+    if fmt == "csv":
+        reader = reader.option("header", True).option("mode", "FAILFAST")
+    return reader.format(fmt).load(as_glob(source))
 
 
 def start_incremental_load(
@@ -50,23 +58,37 @@ def start_incremental_load(
     checkpoint: str,
     max_files_per_trigger: int = 1,
     available_now: bool = True,
+    fmt: str = "parquet",
 ) -> StreamingQuery:
     """Start appending converted ratings from ``source`` to the table at ``target``."""
-    stream = films.ratings_with_time(ratings_stream(spark, source, max_files_per_trigger))
+    stream = films.ratings_with_time(ratings_stream(spark, source, max_files_per_trigger, fmt))
     writer = stream.writeStream.format("parquet").option("checkpointLocation", checkpoint).option("path", target)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 second")
     return writer.outputMode("append").start()
 
 
+def _table_rows(spark: SparkSession, target: str) -> int:
+    """Rows in the table at ``target``, from its files' footers; 0 while it has no committed file."""
+    try:
+        return spark.read.parquet(target).count()
+    except AnalysisException as missing:
+        if missing.getCondition() in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+            return 0
+        raise
+
+
 def incremental_load(
-    spark: SparkSession, source: str, target: str, checkpoint: str, max_files_per_trigger: int = 1
+    spark: SparkSession, source: str, target: str, checkpoint: str, max_files_per_trigger: int = 1, fmt: str = "parquet"
 ) -> int:
-    """Load everything not yet loaded, then stop; returns rows written by this run."""
-    query = start_incremental_load(spark, source, target, checkpoint, max_files_per_trigger, available_now=True)
+    """Load everything not yet loaded, then stop; returns the rows that this run added to the table."""
+    before = _table_rows(spark, target)
+    query = start_incremental_load(spark, source, target, checkpoint, max_files_per_trigger, available_now=True, fmt=fmt)
     query.awaitTermination()
     if query.exception():
         raise query.exception()
-    return int(sum(p["numInputRows"] for p in query.recentProgress))
+    added = _table_rows(spark, target) - before
+    log.info("loaded %d ratings into %s", added, target)
+    return added
 
 
 def load_ratings_incremental(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -77,12 +99,6 @@ def load_ratings_incremental(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spark.read.parquet(target)
 
 
-def _counts_state(stream: DataFrame) -> DataFrame:
-    """Streaming aggregate: rows with a user per film and rating value."""
-    rated = stream.filter(F.col("movieId").isNotNull() & F.col("rating").isNotNull())
-    return rated.groupBy("movieId", "rating").agg(F.count("userId").alias("count"))
-
-
 def start_rating_counts(
     spark: SparkSession,
     source: str,
@@ -91,27 +107,33 @@ def start_rating_counts(
     max_files_per_trigger: int = 1,
     available_now: bool = True,
 ) -> StreamingQuery:
-    """Start keeping the wide rating distribution at ``target`` current."""
-    state = _counts_state(ratings_stream(spark, source, max_files_per_trigger))
+    """Start adding each batch's rating counts to the table at ``target``."""
 
     def publish(batch: DataFrame, batch_id: int) -> None:
-        wide = combine.pivot_counts(batch, "movieId", "rating", "count", rules.RATING_VALUES, rules.RATING_PREFIX)
-        wide.write.mode("overwrite").parquet(target)
+        counts = combine.group_count(batch, ["movieId", "rating"], "userId")
+        counts.write.mode("overwrite").parquet(join_path(target, f"batch={batch_id}"))
 
-    writer = state.writeStream.outputMode("complete").option("checkpointLocation", checkpoint).foreachBatch(publish)
+    writer = ratings_stream(spark, source, max_files_per_trigger).writeStream
+    writer = writer.option("checkpointLocation", checkpoint).foreachBatch(publish)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 second")
     return writer.start()
 
 
+def read_rating_counts(spark: SparkSession, target: str) -> DataFrame:
+    """The rating distribution per film over all batches counted so far."""
+    total = spark.read.parquet(target).groupBy("movieId", "rating").agg(F.sum("count").alias("count"))
+    return combine.pivot_counts(total, "movieId", "rating", "count", rules.RATING_VALUES, rules.RATING_PREFIX)
+
+
 def stream_rating_counts(
     spark: SparkSession, source: str, target: str, checkpoint: str, max_files_per_trigger: int = 1
 ) -> DataFrame:
-    """Consume all available ratings, then return the distribution table."""
+    """Consume all available ratings, then return the distribution."""
     query = start_rating_counts(spark, source, target, checkpoint, max_files_per_trigger, available_now=True)
     query.awaitTermination()
     if query.exception():
         raise query.exception()
-    return spark.read.parquet(target)
+    return read_rating_counts(spark, target)
 
 
 def rating_counts_streaming(spark: SparkSession, tables_dir: str) -> DataFrame:

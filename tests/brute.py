@@ -12,7 +12,7 @@ import math
 import re
 from collections import Counter, defaultdict
 from datetime import date, datetime, timedelta
-from decimal import Decimal, InvalidOperation
+from decimal import Decimal
 
 import pandas as pd
 
@@ -22,17 +22,21 @@ ALT_KEYS = [
     "Polish", "Revised Romanization", "Romanized", "Russian", "Simplified", "Traditional", "Yiddish",
 ]
 
-# Renames applied in order; a later rename overwrites an earlier one.
-RENAMES = [
-    ("Adaptation by", "Writer(s)"), ("Country of origin", "Country"), ("Directed by", "Director"),
-    ("Distributed by", "Distributor"), ("Edited by", "Editor(s)"), ("Length", "Running time"),
-    ("Original release", "Release date"), ("Music by", "Composer(s)"), ("Produced by", "Producer(s)"),
-    ("Producer", "Producer(s)"), ("Productioncompanies", "Production company(s)"),
-    ("Productioncompanies ", "Production company(s)"), ("Productioncompany", "Production company(s)"),
-    ("Productioncompany ", "Production company(s)"), ("Released", "Release date"),
-    ("Released Date", "Release date"), ("Screen story by", "Writer(s)"), ("Screenplay by", "Writer(s)"),
-    ("Story by", "Writer(s)"), ("Theme music composer", "Composer(s)"), ("Written by", "Writer(s)"),
-]
+# The keys that may fill each field, the preferred one first.
+RANKED_KEYS = {
+    "Writer(s)": ["Written by", "Story by", "Screenplay by", "Screen story by", "Adaptation by", "Writer(s)"],
+    "Country": ["Country of origin", "Country"],
+    "Director": ["Directed by", "Director"],
+    "Distributor": ["Distributed by", "Distributor"],
+    "Editor(s)": ["Edited by", "Editor(s)"],
+    "Running time": ["Length", "Running time"],
+    "Release date": ["Released Date", "Released", "Original release", "Release date"],
+    "Composer(s)": ["Theme music composer", "Music by", "Composer(s)"],
+    "Producer(s)": ["Producer", "Produced by", "Producer(s)"],
+    "Production company(s)": [
+        "Productioncompany ", "Productioncompany", "Productioncompanies ", "Productioncompanies", "Production company(s)",
+    ],
+}
 
 LIST_FIELDS = [
     ("language", "Language"), ("production_company", "Production company(s)"), ("country", "Country"),
@@ -43,8 +47,11 @@ LIST_FIELDS = [
 
 ABSENT = object()
 
-WORD = r"\$\s*\d+\.?\d*\s*[mb]illi?on"
-GROUPED = r"\$\s*\d{1,3}(?:[,\.]\d{3})+(?!\s[mb]illion)"
+AMOUNT = re.compile(
+    r"\$\s*(?P<number>\d+\.?\d*)\s*(?P<unit>[mb])illi?on|\$\s*(?P<plain>\d{1,3}(?:[,.]\d{3})+)(?!\s[mb]illion)",
+    re.IGNORECASE,
+)
+ZEROS = {"m": 6, "b": 9}
 MONTH = "(?:January|February|March|April|May|June|July|August|September|October|November|December)"
 DATE_RE = re.compile(
     rf"({MONTH}\s[123]\d,\s\d{{4}})|(\d{{4}}.[01]\d.[123]\d)|({MONTH}\s\d{{4}})|(\d{{4}})"
@@ -89,26 +96,14 @@ def collapse(text: str) -> str:
 def parse_money(text, budget: bool):
     if text is None:
         return None
-    t = collapse(text)
-    if budget:
-        t = re.sub(r"\[\d+\]s*", "", t)
-    m = re.search(f"(?:{WORD})|(?:{GROUPED})", t, flags=re.IGNORECASE)
-    if not m:
-        return None
-    s = m.group(0)
-    word = re.match(WORD, s, flags=re.IGNORECASE)
-    if word and word.end() == len(s):
-        num = re.sub(r"\$|\s|[a-zA-Z]", "", s)
-        try:
-            d = Decimal(num)
-        except InvalidOperation:
-            return None
-        unit = re.search(r"([mb])illi?on$", s, flags=re.IGNORECASE).group(1).lower()
-        return float(d * (Decimal(10**6) if unit == "m" else Decimal(10**9)))
-    digits = re.sub(r"[\$\s,]", "", s)
-    if digits.count(".") > 1:
+    text = collapse(text)
+    found = AMOUNT.search(re.sub(r"\[\d+\]s*", "", text) if budget else text)
+    if found is None:
         return None
-    return float(digits)
+    if found["unit"]:
+        return float(Decimal(found["number"]).scaleb(ZEROS[found["unit"].lower()]))
+    whole, *fractions = found["plain"].replace(",", "").split(".")
+    return float(".".join([whole, *fractions])) if len(fractions) < 2 else None
 
 
 def parse_date(text):
@@ -159,17 +154,12 @@ def film_id(rec: dict):
 
 
 def shape(rec: dict) -> dict:
-    out = dict(rec)
-    alt = {}
-    for k in ALT_KEYS:
-        if k in out:
-            alt[k] = out.pop(k)
-    if alt:
-        out["alt_titles"] = alt
-    for old, new in RENAMES:
-        if old in out:
-            out[new] = out.pop(old)
-    return out
+    """The record with one value per ranked field and its alternate titles under one key."""
+    synonyms = {k for keys in RANKED_KEYS.values() for k in keys}
+    fields = {k: v for k, v in rec.items() if k not in synonyms and k not in ALT_KEYS}
+    titles = {k: rec[k] for k in ALT_KEYS if k in rec}
+    present = {field: [k for k in keys if k in rec] for field, keys in RANKED_KEYS.items()}
+    return fields | ({"alt_titles": titles} if titles else {}) | {f: rec[keys[0]] for f, keys in present.items() if keys}
 
 
 def survivors(recs):
@@ -201,7 +191,7 @@ def clean_wiki(recs) -> list[tuple]:
 
         def txt(key):
             x = v(key)
-            return None if x is ABSENT or x is None else elem_text(x)
+            return x if isinstance(x, str) else None
 
         row = [rec_no, fid if id_kept else None, txt("url"), txt("imdb_link"), txt("title"),
                parse_money(flatten(v("Box office"), ""), False), parse_money(flatten(v("Budget"), ""), True),
