@@ -62,8 +62,9 @@ def links_in_groups(members: DataFrame, sizes: DataFrame, items: DataFrame, comp
     """Links ``(a, b)`` that connect all similar items that are members of one group.
 
     ``sizes`` has ``id`` and its ``size`` in bytes, ``items`` has ``id`` and what ``compare`` reads.
-    ``compare(rows, asking)`` gets a pandas frame of members and the positions of
-    those to hold against all others, and returns linked position pairs.
+    ``compare(rows, asking)`` gets the members' columns as arrays by name and the
+    positions of those to hold against all others, and returns linked position
+    pairs. A task takes many small groups at once, about ``max_bytes`` of them.
 
     A group of at most ``max_bytes`` is compared by one task. A larger one is
     dealt out into blocks that each also hold the hub: first every block is
@@ -81,11 +82,11 @@ def links_in_groups(members: DataFrame, sizes: DataFrame, items: DataFrame, comp
         "hub", "id", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)).alias("block"))
     placed = placed.unionByName(hubs).distinct()
 
-    def within(key, rows):
-        return _frame(rows, compare(rows, np.arange(len(rows))))
-
+    within = _compared(compare, ["hub", "block"])
     schema = "a long, b long"
-    first = stored(placed.join(items, "id").groupBy("hub", "block").applyInPandas(within, schema), "links")
+    batches = 1 + (members.join(sizes, "id").agg(F.sum("size")).first()[0] or 0) // max_bytes
+    batch = F.pmod(F.xxhash64("hub", "block"), F.lit(batches))
+    first = stored(placed.join(items, "id").groupBy(batch).applyInPandas(within, schema), "links")
     split = members.where("blocks > 1")
     if split.isEmpty():
         return first
@@ -100,23 +101,35 @@ def links_in_groups(members: DataFrame, sizes: DataFrame, items: DataFrame, comp
     askers = apart.select("hub", "asker").distinct()
     asked = found.select("hub", "id", "part", F.col("own").alias("block"), F.lit(False).alias("asks")).join(askers, "hub")
 
-    def across(key, rows):
-        rows = rows.sort_values("asks", ascending=False).drop_duplicates("id").reset_index(drop=True)
-        pairs = compare(rows, np.flatnonzero(rows["asks"].to_numpy()))
-        return _frame(rows, pairs)
-
     columns = ["hub", "id", "part", "block", "asker", "asks"]
     cells = apart.select(columns).unionByName(asked.select(columns))
-    second = cells.join(items, "id").groupBy("hub", "block", "asker").applyInPandas(across, schema)
+    second = cells.join(items, "id").groupBy("hub", "block", "asker").applyInPandas(_compared(compare, ["hub"]), schema)
     return first.unionByName(stored(second, "links"))
 
 
-def _frame(rows, pairs):
-    import pandas as pd
-
-    ids = rows["id"].to_numpy()
-    a, b = (np.array([p[k] for p in pairs], dtype=np.int64) for k in (0, 1))
-    return pd.DataFrame({"a": ids[a], "b": ids[b]})
+def _compared(compare, group: list[str]):
+    """Runs ``compare`` on each group in a frame; without a column ``asks`` all members ask."""
+
+    def run(rows):
+        import pandas as pd
+
+        asks = "asks" in rows
+        rows = rows.sort_values([*group, *["asks"] * asks, "id"], ascending=[True] * len(group) + [False] * asks + [True])
+        if asks:
+            rows = rows.drop_duplicates([*group, "id"])
+        keys = [rows[c].to_numpy() for c in group]
+        columns = {c: rows[c].to_numpy() for c in rows.columns}
+        new = np.any([k[1:] != k[:-1] for k in keys], axis=0)
+        borders = [0, *(np.flatnonzero(new) + 1).tolist(), len(rows)]
+        found = []
+        for i, j in zip(borders, borders[1:]):
+            if j - i > 1:
+                own = {c: x[i:j] for c, x in columns.items()}
+                asking = np.flatnonzero(own["asks"]) if asks else np.arange(j - i)
+                found += [(own["id"][a], own["id"][b]) for a, b in compare(own, asking)]
+        return pd.DataFrame(found, columns=["a", "b"], dtype="int64")
+
+    return run
 
 
 def components(links: DataFrame) -> DataFrame:

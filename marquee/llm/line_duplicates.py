@@ -3,8 +3,8 @@
 Lines are compared as their words in lower case, digits as zeros and ASCII
 punctuation left out. Each distinct line gets a 128-bit SimHash in four blocks;
 of two lines at most three bits apart, one block must agree. Lines with a
-common block are candidates, and candidates whose edit similarity is high
-enough are linked. Of each connected group the first occurrence stays.
+common block and few other bits apart are candidates, and candidates whose edit
+similarity is high enough are linked. Of each connected group the first occurrence stays.
 """
 
 from __future__ import annotations
@@ -22,6 +22,8 @@ from marquee.llm.text import encoded, mixed, slices, word_hashes
 _PLAIN = bytes(
     c + 32 if 65 <= c <= 90 else c if c >= 128 or 97 <= c <= 122 else 48 if 48 <= c <= 57 else 32 for c in range(256))
 BLOCKS = 4
+#: Candidates whose SimHashes differ in more bits share no more words than chance gives them.
+MOST_BITS = 24
 MIN_WORDS = 5
 LINES = "doc_id long, line long, id long, simhash binary"
 
@@ -100,8 +102,11 @@ def _common_start(a: bytes, b: bytes) -> int:
     return low
 
 
-def edit_distance(a: bytes, b: bytes) -> int:
-    """Levenshtein distance by bit-parallel columns, after cutting off what both begin and end with."""
+def edit_distance(a: bytes, b: bytes, most: float = float("inf")) -> float:
+    """Levenshtein distance by bit-parallel columns, after cutting off what both begin and end with.
+
+    Gives infinity as soon as the distance is sure to exceed ``most``.
+    """
     k = _common_start(a, b)
     a, b = a[k:], b[k:]
     k = _common_start(a[::-1], b[::-1])
@@ -113,34 +118,54 @@ def edit_distance(a: bytes, b: bytes) -> int:
         places[c] = places.get(c, 0) | 1 << i
     full, top, distance = (1 << len(a)) - 1, 1 << len(a) - 1, len(a)
     more, less = full, 0
-    for c in b:
+    for left, c in zip(range(len(b) - 1, -1, -1), b):
         equal = places.get(c, 0)
         flat = (((equal & more) + more) ^ more) | equal | less
         up, down = less | (full & ~(flat | more)), more & flat
         distance += bool(up & top) - bool(down & top)
+        if distance - left > most:
+            return float("inf")
         up, down = (up << 1 | 1) & full, (down << 1) & full
         more, less = down | (full & ~(flat | up)), up & flat
     return distance
 
 
+def letter_pairs(text: bytes) -> np.ndarray:
+    """Counts of neighbouring bytes in 512 bins."""
+    codes = np.frombuffer(text, dtype=np.uint8).astype(np.int64)
+    return np.bincount((codes[:-1] * 37 + codes[1:]) % 512, minlength=512).astype(np.int32)
+
+
 def _comparison(similarity: float):
     def compare(rows, asking):
-        if len(rows) < 2:
-            return []
-        hashes = np.frombuffer(b"".join(rows["simhash"]), dtype=np.uint32).reshape(len(rows), BLOCKS)
-        texts, ids = rows["text"].tolist(), rows["id"].to_numpy()
+        texts = rows["text"].tolist()
+        hashes = np.frombuffer(b"".join(rows["simhash"]), dtype=np.uint32).reshape(len(texts), BLOCKS)
         lengths = np.array([len(t) for t in texts])
-        parts, done, links = Parts(len(rows)), np.zeros(len(rows), dtype=bool), []
-        for i in asking[np.argsort(ids[asking], kind="stable")].tolist():
-            done[i] = True
-            roots = parts.roots()
-            near = np.minimum(lengths, lengths[i]) >= similarity * np.maximum(lengths, lengths[i])
-            left = np.flatnonzero(~done & near & (roots != roots[i]) & (hashes == hashes[i]).any(axis=1))
-            bits = np.bitwise_count(hashes[left] ^ hashes[i]).sum(axis=1)
-            for j in left[np.argsort(bits, kind="stable")].tolist():
+        turn = np.full(len(texts), len(texts))  # two asking lines meet once, when the first of them asks
+        turn[asking] = np.arange(len(asking))
+        parts, links, pairs, step = Parts(len(texts)), [], None, max(1, 500_000 // len(texts))
+        for k in range(0, len(asking), step):
+            own = asking[k : k + step]
+            apart = hashes[own, None, :] ^ hashes[None, :, :]
+            bits = np.bitwise_count(apart).sum(axis=2)
+            low, high = np.minimum(lengths[own, None], lengths), np.maximum(lengths[own, None], lengths)
+            near = (bits <= MOST_BITS) & (apart == 0).any(axis=2) & (turn > turn[own, None]) & (low >= similarity * high)
+            first, second = np.nonzero(near)
+            if not len(first):
+                continue
+            pairs = pairs if pairs is not None else np.stack([letter_pairs(t) for t in texts])
+            most = (1 - similarity) * high[first, second]
+            # One edit changes two pairs of letters at most, so it moves their counts by four.
+            close = np.concatenate([
+                np.abs(pairs[own[first[x : x + 4096]]] - pairs[second[x : x + 4096]]).sum(axis=1) <= 4 * most[x : x + 4096]
+                for x in range(0, len(first), 4096)])
+            first, second = first[close], second[close]
+            order = np.argsort(bits[first, second], kind="stable")
+            for i, j in zip(own[first[order]].tolist(), second[order].tolist()):
                 if parts.root(i) == parts.root(j):
                     continue
-                if edit_distance(texts[i], texts[j]) <= (1 - similarity) * max(lengths[i], lengths[j]):
+                most = (1 - similarity) * max(lengths[i], lengths[j])
+                if edit_distance(texts[i], texts[j], most) <= most:
                     parts.join(i, j)
                     links.append((i, j))
         return links

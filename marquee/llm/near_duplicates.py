@@ -127,13 +127,11 @@ def _comparison(width: int, percent: int, miss: float, values: int):
     least = least_matches(percent, miss, values)
 
     def compare(rows, asking):
-        if len(rows) < 2:
-            return []
-        values_of = np.frombuffer(b"".join(rows["signature"]), dtype=np.uint32).reshape(len(rows), -1)
+        ids = rows["id"]
+        values_of = np.frombuffer(b"".join(rows["signature"]), dtype=np.uint32).reshape(len(ids), -1)
         texts = [t.encode("utf-8", "surrogatepass") for t in rows["text"]]
         sets = [s for i, j in slices(texts) for s in shingle_sets(texts[i:j], width)]
-        parts, done, links = Parts(len(rows)), np.zeros(len(rows), dtype=bool), []
-        ids = rows["id"].to_numpy()
+        parts, done, links = Parts(len(ids)), np.zeros(len(ids), dtype=bool), []
         for i in asking[np.argsort(ids[asking], kind="stable")].tolist():
             done[i] = True
             roots = parts.roots()
