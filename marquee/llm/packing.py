@@ -11,6 +11,8 @@ are bounded by the sequence length.
 
 from __future__ import annotations
 
+import json
+import re
 import zlib
 from collections import Counter
 from collections.abc import Iterator
@@ -22,20 +24,53 @@ from pyspark.sql import functions as F
 
 from marquee.llm.grouping import stored
 from marquee.llm.text import Memo
-from marquee.llm.token_counts import tokenizer_file, word_parts
+from marquee.llm.token_counts import PIECES, byte_symbols, tokenizer_file, word_parts
 
 #: Rests are planned in lengths rounded up to this many tokens.
 GRAIN = 4
-PIECES = "doc_id long, start long, length long, ids_crc32 long, doc_tokens long"
+PIECE_COLUMNS = "doc_id long, start long, length long, ids_crc32 long, doc_tokens long"
+
+
+_NOT_LATIN = re.compile(r"[^\x00-\u024f]")
+
+
+def is_plain(text: str, run: int = 500) -> bool:
+    """True for Latin text without very long words or gaps: each aligned stretch of ``run`` characters has a gap in it."""
+    if not text.isascii() and _NOT_LATIN.search(text):
+        return False
+    return all(len(text[i : i + run].split(None, 1)) == 2 for i in range(0, len(text) - run + 1, run))
+
+
+def fast_encoder(tokenizer_json: str):
+    """A faster encoder with the same ids for plain Latin text, or None if the tokenizer has none.
+
+    It merges the pair whose merged token has the lowest id. That is the pair of
+    the lowest rank if ids rise with the ranks.
+    """
+    import tiktoken
+
+    spec = json.loads(tokenizer_json)
+    model, steps = spec["model"], spec.get("pre_tokenizer") or {}
+    usual = model["type"] == "BPE" and steps.get("type") == "ByteLevel" and steps.get("use_regex", True)
+    if not usual or steps.get("add_prefix_space") or spec.get("normalizer") or model.get("ignore_merges") or model.get("dropout"):
+        return None
+    symbols, ids = byte_symbols(), model["vocab"]
+    tokens = ["".join(m.split(" ") if isinstance(m, str) else m) for m in model["merges"]]
+    if any(ids[a] >= ids[b] for a, b in zip(tokens, tokens[1:])) or not ids.keys() >= set(symbols):
+        return None
+    values = {s: b for b, s in enumerate(symbols)}
+    ranks = {bytes(values[c] for c in t): ids[t] for t in [*symbols, *tokens]}
+    return tiktoken.Encoding("plain", pat_str=PIECES.pattern, mergeable_ranks=ranks, special_tokens={}).encode_ordinary
 
 
 class TokenIds:
-    """Token ids of texts as little-endian 32-bit bytes, remembered by word."""
+    """Token ids of texts as little-endian 32-bit bytes; words of unusual texts are remembered."""
 
     def __init__(self, tokenizer_json: str):
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_str(tokenizer_json)
+        self.fast = fast_encoder(tokenizer_json)
         self.added = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
         self.first = Memo(self._ids, 100_000)
         self.later = Memo(lambda part: self._ids(" " + part), 600_000)
@@ -46,6 +81,8 @@ class TokenIds:
     def ids(self, text: str) -> bytes:
         if any(a in text for a in self.added):
             return self._ids(text)
+        if self.fast and is_plain(text):
+            return np.array(self.fast(text), dtype="<u4").tobytes()
         first, *later = word_parts(text)
         out = self.first[first] + b"".join(map(self.later.__getitem__, later))
         self.first.trim()
@@ -197,7 +234,7 @@ def packed(docs: DataFrame, tokenizer: str | None = None, *, length: int = 1024,
     spark = docs.sparkSession
     spec = spark.sparkContext.broadcast(tokenizer_file(tokenizer))
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
-    pieces = stored(texts.mapInArrow(_cut(spec, length, end_id), PIECES), "pieces")
+    pieces = stored(texts.mapInArrow(_cut(spec, length, end_id), PIECE_COLUMNS), "pieces")
     size = F.ceil(F.col("length") / GRAIN).cast("long")
     pieces = pieces.withColumn("size", size)
     demand = {r["size"]: r["count"] for r in pieces.groupBy("size").count().collect()}
