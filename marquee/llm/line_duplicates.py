@@ -136,6 +136,19 @@ def letter_pairs(text: bytes) -> np.ndarray:
     return np.bincount((codes[:-1] * 37 + codes[1:]) % 512, minlength=512).astype(np.int32)
 
 
+def may_be_near(a: bytes, b: bytes, most: float) -> bool:
+    """False if counts of four neighbouring bytes show that more than ``most`` edits part the texts.
+
+    One edit changes four runs of four bytes at most, so it moves their counts by eight.
+    """
+    counts = []
+    for text in (a, b):
+        codes = np.frombuffer(text, dtype=np.uint8).astype(np.uint32)
+        runs = ((codes[:-3] * 31 + codes[1:-2]) * 31 + codes[2:-1]) * 31 + codes[3:]
+        counts.append(np.bincount((runs * np.uint32(2654435761)) >> np.uint32(20), minlength=4096))
+    return np.abs(counts[0] - counts[1]).sum() <= 8 * most
+
+
 def _comparison(similarity: float):
     def compare(rows, asking):
         texts = rows["text"].tolist()
@@ -165,7 +178,7 @@ def _comparison(similarity: float):
                 if parts.root(i) == parts.root(j):
                     continue
                 most = (1 - similarity) * max(lengths[i], lengths[j])
-                if edit_distance(texts[i], texts[j], most) <= most:
+                if may_be_near(texts[i], texts[j], most) and edit_distance(texts[i], texts[j], most) <= most:
                     parts.join(i, j)
                     links.append((i, j))
         return links
