@@ -14,6 +14,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from marquee.operators.columns import prefix_columns
+
 
 def join_inner_suffixed(
     left: DataFrame,
@@ -68,8 +70,8 @@ def pivot_counts(
     A combination absent from the input gives NULL, not 0. Planned as one
     conditional aggregate per value (one shuffle), not as Spark's two-step pivot.
     """
-    cells = [F.max(F.when(F.col(column) == F.lit(v), F.col(value))).alias(value_label(prefix, v)) for v in values]
-    return long_df.groupBy(index).agg(*cells)
+    cells = [F.max(F.when(F.col(column) == F.lit(v), F.col(value))).alias(value_label("", v)) for v in values]
+    return prefix_columns(long_df.groupBy(index).agg(*cells), prefix, keep=[index])
 
 
 def count_wide(

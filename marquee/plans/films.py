@@ -181,7 +181,7 @@ def metadata_checks(raw: DataFrame) -> Column:
 
 
 def typed_metadata_columns() -> list[Column]:
-    """Typed metadata columns, in file order without the adult flag."""
+    """Typed metadata columns in file order."""
     typed = {
         "budget": casts.to_long_strict(F.col("budget"), "budget", allow_null=False),
         "id": casts.to_long_strict(F.col("id"), "id"),
@@ -193,7 +193,7 @@ def typed_metadata_columns() -> list[Column]:
         "vote_count": casts.to_long_lenient(F.col("vote_count")),
         "video": casts.to_boolean_exact(F.col("video")),
     }
-    return [typed.get(c, F.col(c)).alias(c) for c in rules.METADATA_COLUMNS if c != rules.ADULT_FLAG]
+    return [typed.get(c, F.col(c)).alias(c) for c in rules.METADATA_COLUMNS]
 
 
 def clean_metadata_rows(raw: DataFrame) -> DataFrame:
@@ -205,7 +205,7 @@ def clean_metadata_rows(raw: DataFrame) -> DataFrame:
     """
     kept = raw.filter(F.col(rules.ADULT_FLAG).eqNullSafe(F.lit(rules.KEEP_ADULT)))
     checked = kept.filter(metadata_checks(kept))
-    return checked.select(*typed_metadata_columns())
+    return cols.drop_columns(checked.select(*typed_metadata_columns()), [rules.ADULT_FLAG])
 
 
 def film_pairs(wiki: DataFrame, meta: DataFrame) -> DataFrame:
@@ -239,7 +239,8 @@ def filled_pairs(pairs: DataFrame) -> DataFrame:
 
 def shape_movies(pairs: DataFrame) -> DataFrame:
     """The 31 output columns, in order and under their output names."""
-    return pairs.select(*[F.col(src).alias(name) for name, src in rules.MOVIES_COLUMNS])
+    picked = cols.select_columns(pairs, [src for _, src in rules.MOVIES_COLUMNS])
+    return cols.rename_columns(picked, {src: name for name, src in rules.MOVIES_COLUMNS})
 
 
 def reconcile_movies(wiki: DataFrame, meta: DataFrame) -> DataFrame:

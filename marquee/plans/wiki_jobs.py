@@ -7,7 +7,7 @@ per row, ``rec_no`` giving source order).
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from marquee.functions import dates, durations, money, variants
@@ -64,20 +64,17 @@ def prune_sparse_columns(spark: SparkSession, tables_dir: str) -> DataFrame:
     ``imdb_id`` count as fields.
     """
     survivors = FilmInputs(spark, tables_dir).survivors
-    n = survivors.select(F.count(F.lit(1))).scalar()
-    keyed = recops.key_fill_counts(survivors).select(F.col("key").alias("column_name"), "non_null")
-    derived = survivors.agg(
-        F.count("alt_titles").alias("alt_titles"), F.count("imdb_id").alias("imdb_id")
-    ).select(
-        F.explode(
-            F.array(
-                F.struct(F.lit("alt_titles").alias("column_name"), F.col("alt_titles").alias("non_null")),
-                F.struct(F.lit("imdb_id").alias("column_name"), F.col("imdb_id").alias("non_null")),
-            )
-        ).alias("e")
-    ).select("e.column_name", "e.non_null")
-    counts = keyed.unionByName(derived)
-    return counts.filter(cols.kept_by_fill(F.col("non_null"), n, rules.MAX_NULL_SHARE))
+    # Every record gives one entry per filled field and one without a name, which counts the records.
+    entry = lambda name, derived: F.struct(name.cast("string").alias("column_name"), F.lit(derived).alias("derived"))
+    filled = F.map_keys(F.map_filter("rec", lambda k, v: variants.has_value(v)))
+    derived = [F.when(F.col(c).isNotNull(), entry(F.lit(c), True)) for c in ("alt_titles", "imdb_id")]
+    entries = F.concat(
+        F.array(entry(F.lit(None), True)), F.array_compact(F.array(*derived)), F.transform(filled, lambda k: entry(k, False)))
+    counts = survivors.select(F.explode(entries).alias("e")).groupBy("e.column_name", "e.derived").agg(F.count(F.lit(1)).alias("non_null"))
+    # One row per field is left here, so a single window over them is small.
+    n = F.max(F.when(F.col("column_name").isNull(), F.col("non_null"))).over(Window.partitionBy())
+    kept = counts.withColumn("n", n).filter(cols.kept_by_fill(F.col("non_null"), F.col("n"), rules.MAX_NULL_SHARE))
+    return kept.filter(F.col("column_name").isNotNull()).select("column_name", "non_null")
 
 
 FLATTENED_FIELDS = [

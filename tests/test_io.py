@@ -8,7 +8,7 @@ import time
 
 import pytest
 
-from marquee.plans import films, load_jobs, rating_jobs, rules, wiki_jobs
+from marquee.plans import films, load_jobs, movie_jobs, rating_jobs, rules, wiki_jobs
 from marquee.sources.csv import read_csv_text, read_csv_typed
 from marquee.sources.tables import TableStore, read_input, write_table
 from marquee.streaming import ratings as streams
@@ -69,19 +69,25 @@ def test_sink_modes(spark, scratch):
     assert store.read(spark, "t").count() == 3
 
 
+def same_rows(a, b):
+    return a.exceptAll(b).isEmpty() and b.exceptAll(a).isEmpty()
+
+
 def test_load_jobs_on_test_tables(spark, sf001, scratch):
     out = {r["table_name"]: r["rows_loaded"] for r in load_jobs.run_etl(spark, sf001, TableStore(root=scratch)).collect()}
-    movies = read_input(spark, sf001, "ratings").count()
-    assert out["ratings"] == movies
-    assert out["movies"] == load_jobs.load_movies(spark, sf001).count()
+    ratings = films.ratings_with_time(read_input(spark, sf001, "ratings"))
+    films_built = movie_jobs.build_movies(spark, sf001)
     store = TableStore(root=scratch)
+    assert out == {"ratings": ratings.count(), "movies": films_built.count()}
+    assert same_rows(store.read(spark, "ratings"), ratings) and same_rows(store.read(spark, "movies"), films_built)
+    assert same_rows(load_jobs.load_movies(spark, sf001), films_built)
     assert store.read(spark, "ratings").schema["timestamp"].dataType.simpleString() == "timestamp_ntz"
     with pytest.raises(Exception):
         load_jobs.run_etl(spark, sf001, store)
-    assert load_jobs.load_ratings_append(spark, sf001).count() == 2 * movies
-    assert load_jobs.load_ratings_replace(spark, sf001).count() == movies
+    assert same_rows(load_jobs.load_ratings_append(spark, sf001), ratings.unionByName(ratings))
+    assert same_rows(load_jobs.load_ratings_replace(spark, sf001), ratings)
     audit = load_jobs.load_audit(spark, sf001).collect()
-    assert {r["table_name"] for r in audit} == {"movies", "ratings"} and all(r["elapsed_seconds"] > 0 for r in audit)
+    assert {r["table_name"]: r["rows_loaded"] for r in audit} == out and all(r["elapsed_seconds"] > 0 for r in audit)
 
 
 def _write_inputs(spark, folder, budget):
