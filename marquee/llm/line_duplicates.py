@@ -1,10 +1,11 @@
-"""Fuzzy line deduplication: SimHash blocks find similar lines, edit similarity decides.
+"""Fuzzy line deduplication: common runs of letters find similar lines, edit similarity decides.
 
 Lines are compared as their words in lower case, digits as zeros and ASCII
-punctuation left out. Each distinct line gets a 128-bit SimHash in four blocks;
-of two lines at most three bits apart, one block must agree. Lines with a
-common block and few other bits apart are candidates, and candidates whose edit
-similarity is high enough are linked. Of each connected group the first occurrence stays.
+punctuation left out. Edits leave runs of letters between them as they are, so
+each distinct line is keyed by a few of its runs: those with the smallest
+hashes, which a similar line picks too if it has them. Lines with a common key
+are candidates, and candidates whose edit similarity is high enough are linked.
+Of each connected group the first occurrence stays.
 """
 
 from __future__ import annotations
@@ -21,11 +22,14 @@ from marquee.llm.text import encoded, mixed, slices, word_hashes
 
 _PLAIN = bytes(
     c + 32 if 65 <= c <= 90 else c if c >= 128 or 97 <= c <= 122 else 48 if 48 <= c <= 57 else 32 for c in range(256))
-BLOCKS = 4
-#: Candidates whose SimHashes differ in more bits share no more words than chance gives them.
-MOST_BITS = 24
+#: Lengths in bytes at which lines pass to the next level; lines are only keyed together with those of their level.
+LEVELS = 22 * 2 ** np.arange(40)
+#: Length of a run in bytes on the first levels; the last holds for all further ones. Shorter lines have shorter runs between edits.
+RUNS = (4, 7, 10, 12)
+#: Chance that a line as far apart as is allowed, with edits anywhere, has none of a line's keyed runs.
+MISS = 0.005
 MIN_WORDS = 5
-LINES = "doc_id long, line long, id long, simhash binary"
+LINES = "doc_id long, line long, id long"
 
 
 def plain_line(line: bytes) -> bytes:
@@ -33,22 +37,57 @@ def plain_line(line: bytes) -> bytes:
     return b" ".join(line.translate(_PLAIN).split())
 
 
-def simhashes(words: np.ndarray, at: np.ndarray) -> np.ndarray:
-    """128-bit SimHash, as 16 bytes, of each non-empty run ``words[at[i]:at[i + 1]]``.
-
-    A bit is set where more than half of the run's words have it set. Counts
-    are kept in byte lanes of 64-bit sums, for at most 255 words at a time.
+def lowest_runs(lines: list[bytes], run: int, wanted: int) -> tuple[np.ndarray, np.ndarray]:
+    """The ``wanted`` smallest hashes of each line's runs of ``run`` bytes, and the line's number for each."""
+    data = b"".join(lines) + bytes(16)
+    eight = np.ndarray(len(data) - 7, "<u8", data, strides=(1,))
+    lengths = np.array([len(x) for x in lines])
+    size, ends, n = len(data) - 16, np.cumsum(lengths), lengths - run + 1
+    hashes = (eight[:size] & np.uint64((1 << 8 * min(run, 8)) - 1)) * np.uint64(0x9E3779B97F4A7C15)
+    if run > 8:
+        hashes = hashes + eight[run - 8 : size + run - 8] * np.uint64(0xC2B2AE3D27D4EB4F)
+    hashes *= np.uint64(0xD6E8FEB86659FD93)
+    # About twice as many as wanted lie below the limit, so only these need sorting.
+    limits = np.full(len(lines), 2**64 - 1, dtype=np.uint64)
+    limits[n > 2 * wanted] = (2 * wanted / n[n > 2 * wanted] * 2.0**64).astype(np.uint64)
+    at = np.flatnonzero(hashes <= np.repeat(limits, lengths))
+    owner = np.searchsorted(ends, at, "right")
+    inside = at + run <= ends[owner]
+    owner, hashes = owner[inside], hashes[at[inside]]
+    order = np.lexsort((hashes, owner))
+    owner, hashes = owner[order], hashes[order]
+    new = np.ones(len(owner), dtype=bool)
+    new[1:] = (owner[1:] != owner[:-1]) | (hashes[1:] != hashes[:-1])
+    owner, hashes = owner[new], hashes[new]
+    counts = np.bincount(owner, minlength=len(lines))
+    low = np.arange(len(owner)) - np.repeat(np.cumsum(counts) - counts, counts) < wanted
+    return hashes[low], owner[low]
+
+
+def run_keys(lines: list[bytes], similarity: float) -> tuple[np.ndarray, np.ndarray]:
+    """Keys of plain lines, and the number of the line that each key belongs to.
+
+    A line also gets keys of each higher level that a similar line can be long enough for.
     """
-    lengths = np.diff(at)
-    pieces = -(-lengths // 255)
-    first = np.cumsum(pieces) - pieces
-    starts = np.repeat(at[:-1], pieces) + 255 * (np.arange(pieces.sum()) - np.repeat(first, pieces))
-    halves = []
-    for values in (words, mixed(words ^ np.uint64(0xA5A5A5A5A5A5A5A5))):
-        planes = [np.add.reduceat((values >> np.uint64(k)) & np.uint64(0x0101010101010101), starts).view(np.uint8).reshape(-1, 8) for k in range(8)]
-        counts = np.add.reduceat(np.concatenate(planes, axis=1).astype(np.int32), first, axis=0)
-        halves.append(np.packbits(2 * counts > lengths[:, None], axis=1))
-    return np.concatenate(halves, axis=1)
+    lengths = np.array([len(x) for x in lines], dtype=np.int64)
+    lowest = np.searchsorted(LEVELS, lengths, "right")
+    highest = np.searchsorted(LEVELS, lengths / similarity + 1e-6, "right")
+    keys, owners = [np.empty(0, np.uint64)], [np.empty(0, np.int64)]
+    for k, run in enumerate(RUNS):
+        last = len(LEVELS) if k == len(RUNS) - 1 else k
+        own = np.flatnonzero((lowest <= last) & (highest >= k) & (lengths >= run))
+        if not len(own):
+            continue
+        wanted = int(np.ceil(np.log(MISS) / np.log1p(-min(similarity, 0.99) ** run)))
+        hashes, owner = lowest_runs([lines[i] for i in own.tolist()], run, wanted)
+        owner = own[owner]
+        level = np.maximum(lowest[owner], k)
+        while len(owner):
+            keys.append(mixed(hashes + level.astype(np.uint64)))
+            owners.append(owner)
+            more = level < np.minimum(highest[owner], last)
+            hashes, owner, level = hashes[more], owner[more], level[more] + 1
+    return np.concatenate(keys), np.concatenate(owners)
 
 
 def _hashed_lines(min_words: int):
@@ -70,8 +109,8 @@ def _hashed_lines(min_words: int):
                 whole = mixed(np.add.reduceat(words * order, at[:-1]) + counts[long].astype(np.uint64))
                 yield pa.RecordBatch.from_arrays([
                     pa.array(np.repeat(ids[i:j], sizes)[long], pa.int64()), pa.array(number[long], pa.int64()),
-                    pa.array(whole.view(np.int64)), pa.array([s.tobytes() for s in simhashes(words, at)], pa.binary()),
-                ], names=["doc_id", "line", "id", "simhash"])
+                    pa.array(whole.view(np.int64)),
+                ], names=["doc_id", "line", "id"])
 
     return run
 
@@ -79,16 +118,27 @@ def _hashed_lines(min_words: int):
 _PLAIN_LINES = bytes(10 if c == 10 else _PLAIN[c] for c in range(256))
 
 
-def _line_texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        out = []
-        for text, wanted in zip(encoded(batch), batch.column("wanted").to_pylist()):
-            lines = text.split(b"\n")
-            out += [(w["id"], w["simhash"], plain_line(lines[w["line"]])) for w in wanted if w["line"] < len(lines)]
-        yield pa.RecordBatch.from_arrays([
-            pa.array([x[0] for x in out], pa.int64()), pa.array([x[1] for x in out], pa.binary()),
-            pa.array([x[2] for x in out], pa.binary()), pa.array([len(x[2]) + 64 for x in out], pa.int64()),
-        ], names=["id", "simhash", "text", "size"])
+def _line_texts(similarity: float):
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            texts, wanted = encoded(batch), batch.column("wanted").to_pylist()
+            for i, j in slices(texts):
+                ids, plain = [], []
+                for text, own in zip(texts[i:j], wanted[i:j]):
+                    lines = text.split(b"\n")
+                    for w in own:
+                        if w["line"] < len(lines):
+                            ids.append(w["id"])
+                            plain.append(plain_line(lines[w["line"]]))
+                keys, owners = run_keys(plain, similarity)
+                ends = np.cumsum(np.bincount(owners, minlength=len(plain)))
+                keys = pa.array(keys[np.argsort(owners, kind="stable")].view(np.int64))
+                yield pa.RecordBatch.from_arrays([
+                    pa.array(ids, pa.int64()), pa.array(plain, pa.binary()), pa.array([len(x) + 64 for x in plain], pa.int64()),
+                    pa.ListArray.from_arrays(pa.array(np.concatenate([[0], ends]), pa.int32()), keys),
+                ], names=["id", "text", "size", "keys"])
+
+    return run
 
 
 def _common_start(a: bytes, b: bytes) -> int:
@@ -130,6 +180,11 @@ def edit_distance(a: bytes, b: bytes, most: float = float("inf")) -> float:
     return distance
 
 
+def letters(text: bytes) -> np.ndarray:
+    """Counts of bytes in 32 bins."""
+    return np.bincount(np.frombuffer(text, dtype=np.uint8) & 31, minlength=32).astype(np.int32)
+
+
 def letter_pairs(text: bytes) -> np.ndarray:
     """Counts of neighbouring bytes in 512 bins."""
     codes = np.frombuffer(text, dtype=np.uint8).astype(np.int64)
@@ -152,33 +207,31 @@ def may_be_near(a: bytes, b: bytes, most: float) -> bool:
 def _comparison(similarity: float):
     def compare(rows, asking):
         texts = rows["text"].tolist()
-        hashes = np.frombuffer(b"".join(rows["simhash"]), dtype=np.uint32).reshape(len(texts), BLOCKS)
         lengths = np.array([len(t) for t in texts])
+        shortest = similarity * lengths
         turn = np.full(len(texts), len(texts))  # two asking lines meet once, when the first of them asks
         turn[asking] = np.arange(len(asking))
-        parts, links, pairs, step = Parts(len(texts)), [], None, max(1, 500_000 // len(texts))
+        parts, links, counts, step = Parts(len(texts)), [], None, max(1, 500_000 // len(texts))
         for k in range(0, len(asking), step):
             own = asking[k : k + step]
-            apart = hashes[own, None, :] ^ hashes[None, :, :]
-            bits = np.bitwise_count(apart).sum(axis=2)
-            low, high = np.minimum(lengths[own, None], lengths), np.maximum(lengths[own, None], lengths)
-            near = (bits <= MOST_BITS) & (apart == 0).any(axis=2) & (turn > turn[own, None]) & (low >= similarity * high)
+            near = (lengths >= shortest[own, None]) & (shortest <= lengths[own, None]) & (turn > turn[own, None])
             first, second = np.nonzero(near)
             if not len(first):
                 continue
-            pairs = pairs if pairs is not None else np.stack([letter_pairs(t) for t in texts])
-            most = (1 - similarity) * high[first, second]
-            # One edit changes two pairs of letters at most, so it moves their counts by four.
-            close = np.concatenate([
-                np.abs(pairs[own[first[x : x + 4096]]] - pairs[second[x : x + 4096]]).sum(axis=1) <= 4 * most[x : x + 4096]
-                for x in range(0, len(first), 4096)])
-            first, second = first[close], second[close]
-            order = np.argsort(bits[first, second], kind="stable")
-            for i, j in zip(own[first[order]].tolist(), second[order].tolist()):
+            first = own[first]
+            most = (1 - similarity) * np.maximum(lengths[first], lengths[second])
+            counts = counts or [np.stack([count(t) for t in texts]) for count in (letters, letter_pairs)]
+            # One edit changes one letter and two pairs of letters at most, so it moves their counts by two and four.
+            for table, moved in zip(counts, (2, 4)):
+                apart = np.concatenate([np.empty(0, np.int64), *[
+                    np.abs(table[first[x : x + 4096]] - table[second[x : x + 4096]]).sum(axis=1) for x in range(0, len(first), 4096)]])
+                close = apart <= moved * most
+                first, second, most, apart = first[close], second[close], most[close], apart[close]
+            order = np.argsort(apart, kind="stable")
+            for i, j, limit in zip(first[order].tolist(), second[order].tolist(), most[order].tolist()):
                 if parts.root(i) == parts.root(j):
                     continue
-                most = (1 - similarity) * max(lengths[i], lengths[j])
-                if may_be_near(texts[i], texts[j], most) and edit_distance(texts[i], texts[j], most) <= most:
+                if may_be_near(texts[i], texts[j], limit) and edit_distance(texts[i], texts[j], limit) <= limit:
                     parts.join(i, j)
                     links.append((i, j))
         return links
@@ -202,21 +255,22 @@ def repeated_lines(docs: DataFrame, *, similarity: float = 0.9, min_words: int =
     """``doc_id, drop_lines``: the numbers, from 0, of the lines that repeat an earlier one.
 
     Earlier means a smaller ``(doc_id, line number)``. Lines of fewer than
-    ``min_words`` words never count as repeats.
+    ``min_words`` words never count as repeats. Exact repeats are all found. Of
+    similar lines a few in a hundred can be missed if their edits are as many as
+    ``similarity`` allows and lie scattered; with fewer edits hardly any are.
     """
     texts = docs.where("doc_id is not null and text is not null").select(F.col("doc_id").cast("long").alias("doc_id"), "text")
     lines = stored(texts.mapInArrow(_hashed_lines(min_words), LINES), "lines")
-    classes = lines.groupBy("id").agg(
-        F.min(F.struct("doc_id", "line")).alias("first"), F.count("*").alias("n"), F.min("simhash").alias("simhash"))
-    classes = stored(classes, "line-classes")
-    blocks = F.array(*[F.xxhash64(F.lit(k), F.substring("simhash", 4 * k + 1, 4)) for k in range(BLOCKS)])
-    groups = stored(hub_members(classes.select("id", F.explode(blocks).alias("key"))), "line-groups")
-
-    wanted = classes.join(groups.select("id").distinct(), "id", "left_semi").select(
-        F.col("first.doc_id").alias("doc_id"), F.struct("id", "simhash", F.col("first.line").alias("line")).alias("w"))
-    wanted = wanted.groupBy("doc_id").agg(F.collect_list("w").alias("wanted"))
-    items = stored(texts.join(wanted, "doc_id").mapInArrow(_line_texts, "id long, simhash binary, text binary, size long"), "line-texts")
-    items = items.dropDuplicates(["id"])
+    classes = stored(lines.groupBy("id").agg(F.min(F.struct("doc_id", "line")).alias("first"), F.count("*").alias("n")), "line-classes")
+
+    wanted = classes.groupBy(F.col("first.doc_id").alias("doc_id")).agg(
+        F.collect_list(F.struct("id", F.col("first.line").alias("line"))).alias("wanted"))
+    items = stored(texts.join(wanted, "doc_id").mapInArrow(
+        _line_texts(similarity), "id long, text binary, size long, keys array<long>"), "line-texts")
+    groups = stored(hub_members(items.select("id", F.explode("keys").alias("key"))), "line-groups")
+    items = items.drop("keys")
+    if not items.groupBy("id").count().where("count > 1").isEmpty():  # rows with one doc_id gave a line each
+        items = items.dropDuplicates(["id"])
     links = links_in_groups(groups, items.select("id", "size"), items.drop("size"), _comparison(similarity))
 
     found = classes.join(components(links), "id", "left").where("n > 1 or component is not null")

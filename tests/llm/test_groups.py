@@ -5,7 +5,7 @@ from __future__ import annotations
 import random
 
 from marquee.llm import grouping
-from marquee.llm.line_duplicates import edit_distance, without_repeated_lines
+from marquee.llm.line_duplicates import edit_distance, plain_line, repeated_lines, without_repeated_lines
 from marquee.llm.near_duplicates import near_duplicates
 
 SCHEMA = "doc_id long, text string, component_id string"
@@ -73,6 +73,31 @@ def test_repeated_lines_go_and_the_first_stays(spark):
         1: (rows[0][1], 0), 2: ("other words", 1), 3: ("", 2), 4: (None, 0), 5: ("", 0), None: (line, 0), 6: (rows[6][1], 0)}
 
 
+def test_similar_lines_are_found_as_by_brute_force(spark):
+    """Made-up lines with letters and words changed on purpose."""
+    rng = random.Random(7)
+    words = ["".join(rng.choices("abcdefghijklmnopqrstuvwxyz", k=rng.randint(2, 9))) for _ in range(500)]
+    lines = []
+    for n in [5, 7, 10, 10, 15, 20, 40] * 12:
+        line = rng.choices(words, k=n)
+        lines.append(" ".join(line))
+        letters = list(lines[-1])
+        for _ in range(rng.randint(1, max(1, len(letters) // 11))):
+            letters[rng.randrange(len(letters))] = rng.choice("abcdefghijklmnopqrstuvwxyz")
+        line[rng.randrange(n)] = rng.choice(words)
+        lines += ["".join(letters), " ".join(line)]
+    lines = [x for x in lines if len(x.split()) >= 5]
+    plain, first = [plain_line(x.encode()) for x in lines], list(range(len(lines)))
+    for i, a in enumerate(plain):
+        for j, b in enumerate(plain[:i]):
+            if edit_distance(a, b, most := 0.1 * max(len(a), len(b))) <= most:
+                old, new = max(first[i], first[j]), min(first[i], first[j])
+                first = [new if x == old else x for x in first]
+    expected = {i for i, x in enumerate(first) if x != i}
+    got = {r.doc_id for r in repeated_lines(spark.createDataFrame(list(enumerate(lines)), "doc_id long, text string")).collect()}
+    assert len(expected) > 100 and got <= expected and len(got) >= 0.97 * len(expected), (len(got), len(expected))
+
+
 def test_empty_tables(spark):
     none = spark.createDataFrame([], "doc_id long, text string")
     assert near_duplicates(none).count() == 0 and without_repeated_lines(none).count() == 0
