@@ -1,114 +1,139 @@
 """Cross-entropy difference: how much more a text resembles a target than the whole corpus.
 
-Two bigram models share one vocabulary: the corpus's most frequent words and
-one entry for all others. One is counted on target texts, the other on every
-text. A document's score is its per-token loss under the target model minus
-that under the background model; below 0 it is closer to the target.
+Two bigram models are counted, one on target texts, the other on every text. A
+pair of words that the corpus holds often enough has a probability of its own;
+any other pair falls back to its second word, and rare words share one entry.
+The log probability of a text is thus a sum of weights of its words and pairs.
+The weights are a table that grows with the corpus and is joined to the texts.
+
+A document's score is its per-token loss under the target model minus that
+under the background model; below 0 it is closer to the target.
 """
 
 from __future__ import annotations
 
-from collections import Counter
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from marquee.llm.text import encoded, lower_ascii
+from marquee.llm.grouping import stored
+from marquee.llm.text import encoded, lower_ascii, mixed, slices, word_hashes
 
-VOCABULARY = 2048
+#: Words and pairs that the corpus holds less often have no entry of their own.
+LEAST = 5
+#: Share of a word's successors that is left to the pairs counted; the rest goes to all other words.
 MIX = 0.7
-FLUSH = 300_000
+PARTS = "row long, doc_id long, key long, n long, n_before long, n_tokens long"
 
 
-def _word_totals(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    counts: Counter = Counter()
-    table = lambda: pa.RecordBatch.from_arrays([pa.array(list(counts), pa.binary()), pa.array(list(counts.values()), pa.int64())], names=["word", "n"])
+def word_pairs(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Per word of ``texts``: its text's number, the hash of the word before it (0 at the start), its own, and the pair's."""
+    words, at = word_hashes([lower_ascii(t) for t in texts])
+    before = np.zeros_like(words)
+    before[1:] = words[:-1]
+    before[at[:-1][np.diff(at) > 0]] = 0
+    return np.repeat(np.arange(len(texts)), np.diff(at)), before, words, mixed(before * np.uint64(0x9E3779B97F4A7C15) + mixed(words))
+
+
+def _pair_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        for text in encoded(batch):
-            counts.update(lower_ascii(text).split())
-            if len(counts) > FLUSH:
-                yield table()
-                counts.clear()
-    yield table()
-
-
-def word_numbers(text: bytes, numbers: dict[bytes, int]) -> np.ndarray:
-    """Vocabulary numbers of a text's words; 0 stands for all words outside, and for the text's start."""
-    get = numbers.get
-    return np.array([0, *[get(w, 0) for w in lower_ascii(text).split()]], dtype=np.int64)
-
-
-def _pair_counts(numbers, size: int):
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts = np.zeros(size * size, dtype=np.int64)
-        for batch in batches:
-            for text in encoded(batch):
-                words = word_numbers(text, numbers.value)
-                pairs, n = np.unique(words[:-1] * size + words[1:], return_counts=True)
-                counts[pairs] += n
-        found = np.flatnonzero(counts)
-        for i in range(0, len(found), 100_000):
-            part = found[i : i + 100_000]
-            yield pa.RecordBatch.from_arrays([pa.array(part), pa.array(counts[part])], names=["pair", "n"])
-
-    return run
-
-
-def log_chances(counts: np.ndarray) -> np.ndarray:
-    """Log probability of each second word after each first, mixed with its overall frequency."""
-    words = counts.sum(axis=0) + 1.0
-    after = counts.sum(axis=1, keepdims=True)
-    own = np.divide(counts, after, out=np.zeros(counts.shape), where=after > 0)
-    share = np.where(after > 0, MIX, 0.0)
-    return np.log(share * own + (1 - share) * words / words.sum()).astype(np.float32)
-
-
-def _losses(numbers, models, size: int):
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        target, background = (m.ravel() for m in models.value)
-        for batch in batches:
-            n, a, b = [], [], []
-            for text in encoded(batch):
-                words = word_numbers(text, numbers.value)
-                pairs = words[:-1] * size + words[1:]
-                n.append(len(pairs))
-                a.append(-float(target[pairs].mean(dtype=float)) if len(pairs) else None)
-                b.append(-float(background[pairs].mean(dtype=float)) if len(pairs) else None)
+        texts = encoded(batch)
+        for i, j in slices(texts):
+            _, before, words, pairs = word_pairs(texts[i:j])
+            pairs, at, n = np.unique(pairs, return_index=True, return_counts=True)
             yield pa.RecordBatch.from_arrays(
-                [batch.column("doc_id"), pa.array(n, pa.int64()), pa.array(a, pa.float64()), pa.array(b, pa.float64())],
-                names=["doc_id", "n_tokens", "target_loss", "background_loss"])
-
-    return run
+                [pa.array(x.view(np.int64)) for x in (pairs, before[at], words[at], n)], names=["pair", "before", "word", "n"])
 
 
-def domain_scores(docs: DataFrame, target: DataFrame, vocabulary: int = VOCABULARY) -> DataFrame:
+def _parts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        texts = encoded(batch)
+        for i, j in slices(texts):
+            owner, before, words, pairs = word_pairs(texts[i:j])
+            keys, owners = np.concatenate([words, pairs, before]), np.tile(owner, 3)
+            order = np.lexsort((keys, owners))
+            keys, owners, follows = keys[order], owners[order], order >= 2 * len(owner)
+            new = np.ones(len(keys), dtype=bool)
+            new[1:] = (keys[1:] != keys[:-1]) | (owners[1:] != owners[:-1])
+            first = np.flatnonzero(new)
+            n = np.diff(np.append(first, len(keys)))
+            n_before = np.add.reduceat(follows.astype(np.int64), first) if len(first) else n
+            # One more row for each text carries its length, so that texts without words have a row too.
+            rows = batch.column("row").to_numpy()[i:j]
+            own, none = np.concatenate([owners[first], np.arange(j - i)]), np.zeros(j - i, dtype=np.int64)
+            yield pa.RecordBatch.from_arrays([
+                pa.array(rows[own]), batch.column("doc_id").slice(i, j - i).take(pa.array(own)),
+                pa.array(np.concatenate([keys[first], mixed(~rows.view(np.uint64))]).view(np.int64)),
+                pa.array(np.concatenate([n - n_before, none])), pa.array(np.concatenate([n_before, none])),
+                pa.array(np.concatenate([np.zeros(len(first), np.int64), np.bincount(owner, minlength=j - i)])),
+            ], names=["row", "doc_id", "key", "n", "n_before", "n_tokens"])
+
+
+def _weights(pairs: DataFrame, vocabulary: int | None) -> tuple[DataFrame, dict[str, float]]:
+    """Weights of words and pairs under both models, and the log probability of a rare word.
+
+    ``pairs`` has ``pair, before, word`` and the counts ``background`` and ``target``.
+    """
+    models = ("background", "target")
+    sums = [F.sum(m).alias(m) for m in models]
+    words = pairs.groupBy("word").agg(*sums).where(F.col("background") >= LEAST)
+    if vocabulary:
+        words = words.orderBy(F.desc("background"), "word").limit(vocabulary - 1)
+    words = stored(words, "words")
+    every, known = pairs.agg(*sums).first(), words.agg(F.count("*").alias("words"), *sums).first()
+    total = {m: (every[m] or 0) + known.words + 1 for m in models}
+    rare = {m: float(np.log(((every[m] or 0) - (known[m] or 0) + 1) / total[m])) for m in models}
+    words = words.select("word", *[((F.col(m) + 1) / total[m]).alias(f"{m}_word") for m in models])
+
+    after = pairs.groupBy("before").agg(*[F.sum(m).alias(f"{m}_after") for m in models])
+    own = pairs.where(F.col("background") >= LEAST).join(words, "word").join(after, "before")
+
+    def seen(m: str, value: Column) -> Column:
+        return F.when(F.col(m) > 0, value)
+
+    own = own.select("pair", "before", *[x for m in models for x in (
+        seen(m, MIX * F.col(m) / F.col(f"{m}_after")).alias(m), seen(m, F.col(f"{m}_word")).alias(f"{m}_word"))])
+    own = stored(own, "pair-chances")
+    # What the pairs of a word leave over is shared by all other words in proportion to their frequency.
+    left = own.groupBy("before").agg(*[
+        F.log((1 - F.coalesce(F.sum(m), F.lit(0.0))) / (1 - F.coalesce(F.sum(f"{m}_word"), F.lit(0.0)))).alias(f"{m}_left") for m in models])
+    nothing = F.lit(0.0)
+    of_pairs = own.join(left, "before").select(F.col("pair").alias("key"), *[
+        x for m in models for x in (
+            F.coalesce(F.log(m) - F.log(f"{m}_word") - F.col(f"{m}_left"), nothing).alias(m), nothing.alias(f"{m}_left"))])
+    of_words = words.withColumnRenamed("word", "key").join(left.withColumnRenamed("before", "key"), "key", "full").select("key", *[
+        x for m in models for x in (
+            F.coalesce(F.log(f"{m}_word") - rare[m], nothing).alias(m), F.coalesce(f"{m}_left", nothing).alias(f"{m}_left"))])
+    return stored(of_pairs.unionByName(of_words), "weights"), rare
+
+
+def domain_scores(docs: DataFrame, target: DataFrame, vocabulary: int | None = None) -> DataFrame:
     """Per document: ``doc_id, n_tokens, target_loss, background_loss, loss_difference``.
 
-    ``target`` has the ``text`` of the target domain; the background and the
-    vocabulary are counted on all of ``docs``. Losses are in nats per word. The
-    models hold ``vocabulary`` squared numbers each, whatever the input's size.
+    ``target`` has the ``text`` of the target domain; the background is counted
+    on all of ``docs``. Losses are in nats per word. With ``vocabulary`` only so
+    many words, the most frequent, have entries of their own.
 
     A null or empty text has no tokens and null losses. Without target texts
     all words are equally likely under the target model. Repeated rows are
     counted and scored each; other columns are not read.
     """
-    spark = docs.sparkSession
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
-    words = texts.select("text").mapInArrow(_word_totals, "word binary, n long").groupBy("word").agg(F.sum("n").alias("n"))
-    common = words.orderBy(F.desc("n"), "word").limit(vocabulary - 1).collect()
-    numbers = spark.sparkContext.broadcast({bytes(r.word): i + 1 for i, r in enumerate(common)})
-
-    def model(rows: DataFrame) -> np.ndarray:
-        pairs = rows.select("text").mapInArrow(_pair_counts(numbers, vocabulary), "pair long, n long")
-        found = pairs.groupBy("pair").agg(F.sum("n").alias("n")).toArrow()
-        counts = np.zeros(vocabulary * vocabulary)
-        counts[found["pair"].to_numpy()] = found["n"].to_numpy()
-        return log_chances(counts.reshape(vocabulary, vocabulary))
-
-    models = spark.sparkContext.broadcast((model(target), model(texts)))
-    return texts.mapInArrow(
-        _losses(numbers, models, vocabulary), "doc_id long, n_tokens long, target_loss double, background_loss double"
-    ).withColumn("loss_difference", F.col("target_loss") - F.col("background_loss"))
+    counts = "pair long, before long, word long, n long"
+    none = F.lit(0).cast("long")
+    pairs = texts.select("text").mapInArrow(_pair_counts, counts).withColumnRenamed("n", "background").withColumn("target", none)
+    pairs = pairs.unionByName(
+        target.select("text").mapInArrow(_pair_counts, counts).withColumnRenamed("n", "target").withColumn("background", none))
+    pairs = stored(pairs.groupBy("pair", "before", "word").agg(
+        F.sum("background").alias("background"), F.sum("target").alias("target")), "word-pairs")
+    weights, rare = _weights(pairs, vocabulary)
+
+    parts = texts.withColumn("row", F.monotonically_increasing_id()).mapInArrow(_parts, PARTS)
+    found = parts.join(weights, "key", "left").groupBy("row", "doc_id").agg(F.sum("n_tokens").alias("n_tokens"), *[
+        F.coalesce(F.sum(F.col("n") * F.col(m) + F.col("n_before") * F.col(f"{m}_left")), F.lit(0.0)).alias(m) for m in rare])
+    loss = {m: F.when(F.col("n_tokens") > 0, -F.col(m) / F.col("n_tokens") - rare[m]) for m in rare}
+    return found.select("doc_id", "n_tokens", loss["target"].alias("target_loss"), loss["background"].alias("background_loss")).withColumn(
+        "loss_difference", F.col("target_loss") - F.col("background_loss"))

@@ -85,6 +85,13 @@ def test_texts_like_the_target_lose_less(spark):
     assert got[0] < 0 < got[5] and got[10] is None and got[11] is None
 
 
+def test_words_far_down_the_vocabulary_count_for_the_domain(spark):
+    common = " ".join(f"w{i}" for i in range(3000))
+    docs = _docs(spark, [common] * 8 + ["quark gluon"] * 6 + ["gavel verdict"] * 6)
+    got = {r.doc_id: r.loss_difference for r in domain_scores(docs, docs.where("doc_id between 7 and 12")).collect()}
+    assert len(got) == 20 and got[13] < 0 < got[14]
+
+
 def test_neighbours_reach_nearly_all_of_brute_force(spark):
     vectors = np.random.default_rng(2).normal(size=(900, 12)).round(4)
     vectors[100:400] = vectors[7]  # a third of the rows are one vector
