@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from marquee.llm.decontamination import contamination_report
 from marquee.llm.domain_scores import domain_scores
-from marquee.llm.language import language_model, predicted_languages, sampled_rows
+from marquee.llm.language import language_model, predicted_languages
 from marquee.llm.line_duplicates import without_repeated_lines
 from marquee.llm.near_duplicates import near_duplicates
 from marquee.llm.nearest_neighbours import nearest_neighbours
@@ -17,8 +17,6 @@ from marquee.llm.token_counts import token_counts
 from marquee.llm.toxicity import toxicity_model, toxicity_scores
 from marquee.sources.tables import read_input
 
-#: Texts of good quality that describe the target domain.
-TARGET_TEXTS = 10_000
 TOXIC_FROM = 0.7
 
 
@@ -82,5 +80,5 @@ def score_toxicity(spark: SparkSession, tables_dir: str) -> DataFrame:
 def score_domain(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How much closer every document is to those labelled as good than to the whole corpus."""
     docs, labels = read_input(spark, tables_dir, "documents"), read_input(spark, tables_dir, "labels")
-    good = sampled_rows(labels.where("quality = 1 and doc_id is not null").select("doc_id", "quality"), "quality", TARGET_TEXTS)
-    return domain_scores(docs, docs.join(F.broadcast(good), "doc_id", "left_semi"))
+    good = labels.where("quality = 1 and doc_id is not null").select("doc_id")
+    return domain_scores(docs, docs.join(good, "doc_id", "left_semi"))

@@ -14,6 +14,7 @@ from marquee.llm.language import language_model, predicted_languages
 from marquee.llm.nearest_neighbours import nearest_neighbours
 from marquee.llm.packing import packed
 from marquee.llm.page_text import page_texts
+from marquee.llm.queries import score_domain
 from marquee.llm.token_counts import token_counts, tokenizer_file
 from marquee.llm.toxicity import Letters, restored, toxicity_model, toxicity_scores
 
@@ -92,6 +93,16 @@ def test_words_far_down_the_vocabulary_count_for_the_domain(spark):
     assert len(got) == 20 and got[13] < 0 < got[14]
 
 
+def test_every_good_document_shapes_the_target(spark, scratch):
+    docs = spark.range(24_000).select(F.col("id").alias("doc_id"), F.concat(F.lit("w"), F.col("id") % 1000, F.lit(" v"), F.col("id") % 7).alias("text"))
+    docs.write.parquet(f"{scratch}/documents.parquet")
+    docs.select("doc_id", (F.col("doc_id") % 2).cast("int").alias("quality")).write.parquet(f"{scratch}/labels.parquet")
+    got = score_domain(spark, scratch).where("doc_id < 1000").collect()
+    expected = domain_scores(docs, docs.where("doc_id % 2 = 1")).where("doc_id < 1000").collect()
+    rounded = [{r.doc_id: round(r.target_loss, 6) for r in rows} for rows in (got, expected)]
+    assert len(got) == 1000 and rounded[0] == rounded[1]
+
+
 def test_neighbours_reach_nearly_all_of_brute_force(spark):
     vectors = np.random.default_rng(2).normal(size=(900, 12)).round(4)
     vectors[100:400] = vectors[7]  # a third of the rows are one vector
