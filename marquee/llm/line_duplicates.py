@@ -10,6 +10,7 @@ Of each connected group the first occurrence stays.
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator
 
 import numpy as np
@@ -29,6 +30,8 @@ RUNS = (4, 7, 10, 12)
 #: Chance that a line as far apart as is allowed, with edits anywhere, has none of a line's keyed runs.
 MISS = 0.005
 MIN_WORDS = 5
+#: Thai, Lao, Burmese, Khmer, Japanese and Chinese put no spaces between words; two of their characters count as a word.
+_UNSPACED = re.compile("[\u0e00-\u0eff\u1000-\u109f\u1780-\u17ff\u3040-\u30ff\u3400-\u9fff\U00020000-\U0003ffff]")
 LINES = "doc_id long, line long, id long"
 
 
@@ -97,13 +100,18 @@ def _hashed_lines(min_words: int):
             for i, j in slices(texts):
                 lines = [t.translate(_PLAIN_LINES).split(b"\n") for t in texts[i:j]]
                 sizes = np.array([len(x) for x in lines])
-                words, at = word_hashes([x for own in lines for x in own])
+                every = [x for own in lines for x in own]
+                words, at = word_hashes(every)
                 number = np.arange(sizes.sum()) - np.repeat(np.cumsum(sizes) - sizes, sizes)
                 counts = np.diff(at)
-                long = np.flatnonzero(counts >= min_words)
+                enough = counts >= min_words
+                for k in np.flatnonzero(~enough & (counts > 0)).tolist():
+                    if not every[k].isascii():
+                        enough[k] = len(_UNSPACED.findall(every[k].decode("utf-8", "replace"))) >= 2 * min_words
+                long = np.flatnonzero(enough)
                 if not len(long):
                     continue
-                inside = np.repeat(counts >= min_words, counts)
+                inside = np.repeat(enough, counts)
                 words, at = words[at[0] : at[-1]][inside], np.concatenate([[0], np.cumsum(counts[long])])
                 order = mixed(np.arange(len(words), dtype=np.uint64) - np.repeat(at[:-1], counts[long]).astype(np.uint64)) | np.uint64(1)
                 whole = mixed(np.add.reduceat(words * order, at[:-1]) + counts[long].astype(np.uint64))
@@ -255,7 +263,8 @@ def repeated_lines(docs: DataFrame, *, similarity: float = 0.9, min_words: int =
     """``doc_id, drop_lines``: the numbers, from 0, of the lines that repeat an earlier one.
 
     Earlier means a smaller ``(doc_id, line number)``. Lines of fewer than
-    ``min_words`` words never count as repeats. Exact repeats are all found. Of
+    ``min_words`` words never count as repeats; in scripts without spaces two
+    characters count as a word. Exact repeats are all found. Of
     similar lines a few in a hundred can be missed if their edits are as many as
     ``similarity`` allows and lie scattered; with fewer edits hardly any are.
     """

@@ -73,6 +73,13 @@ def test_repeated_lines_go_and_the_first_stays(spark):
         1: (rows[0][1], 0), 2: ("other words", 1), 3: ("", 2), 4: (None, 0), 5: ("", 0), None: (line, 0), 6: (rows[6][1], 0)}
 
 
+def test_repeated_lines_in_scripts_without_spaces_go(spark):
+    chinese, thai = "今天的天气非常好我们一起去公园散步吧", "วันนี้อากาศดีมากเราไปเดินเล่นกัน"
+    rows = [(1, f"{chinese}\n{thai}\n你好"), (2, f"你好\n{thai}\n{chinese}")]
+    got = without_repeated_lines(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {r.doc_id: r.text for r in got} == {1: rows[0][1], 2: "你好"}
+
+
 def test_similar_lines_are_found_as_by_brute_force(spark):
     """Made-up lines with letters and words changed on purpose."""
     rng = random.Random(7)
