@@ -8,11 +8,13 @@ from pyspark.sql import functions as F
 from marquee.llm.decontamination import contamination_report
 from marquee.llm.domain_scores import domain_scores
 from marquee.llm.language import language_model, predicted_languages
+from marquee.llm.lexical_search import ranked_documents
 from marquee.llm.line_duplicates import without_repeated_lines
 from marquee.llm.near_duplicates import near_duplicates
 from marquee.llm.nearest_neighbours import nearest_neighbours
 from marquee.llm.packing import packed
 from marquee.llm.page_text import page_texts
+from marquee.llm.swap_packing import packed_whole
 from marquee.llm.token_counts import token_counts
 from marquee.llm.toxicity import toxicity_model, toxicity_scores
 from marquee.sources.tables import read_input
@@ -82,3 +84,13 @@ def score_domain(spark: SparkSession, tables_dir: str) -> DataFrame:
     docs, labels = read_input(spark, tables_dir, "documents"), read_input(spark, tables_dir, "labels")
     good = labels.where("quality = 1 and doc_id is not null").select("doc_id")
     return domain_scores(docs, docs.join(good, "doc_id", "left_semi"))
+
+
+def pack_whole_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """All documents in as few sequences of at most 2048 tokens as exchanges reach, cut only if longer."""
+    return packed_whole(read_input(spark, tables_dir, "documents"))
+
+
+def rank_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 20 documents that match each benchmark item best."""
+    return ranked_documents(read_input(spark, tables_dir, "documents"), read_input(spark, tables_dir, "benchmark"))
