@@ -97,3 +97,38 @@ def count_wide(
     return kept.groupBy(*keys).agg(*cells)
 
 
+
+
+def shared_members(sets: DataFrame, group: str, member: str, block: int = 500) -> DataFrame:
+    """How many groups hold both of two members: ``first, second, shared`` with ``first < second``.
+
+    ``sets`` has each ``(group, member)`` once. A group's members are dealt into
+    blocks of about ``block``, and each pair of blocks is a row of its own, so
+    a group with very many members is spread over tasks. Pairs are counted
+    within a task before they are shuffled.
+    """
+    sizes = sets.groupBy(group).agg(F.ceil(F.count("*") / block).cast("int").alias("blocks"))
+    dealt = sets.join(sizes, group).withColumn("block", F.pmod(F.xxhash64(member), F.col("blocks")).cast("int"))
+    blocks = dealt.groupBy(group, "blocks", "block").agg(F.collect_list(member).alias("members"))
+    asking = blocks.select(group, F.col("block").alias("own"), F.col("members").alias("own_members"),
+                           F.explode(F.sequence("block", F.col("blocks") - 1)).alias("block"))
+    met = asking.join(blocks.select(group, "block", "members"), [group, "block"])
+    pairs = met.select("own", "block", F.explode("own_members").alias("a"), "members").select(
+        "own", "block", "a", F.explode("members").alias("b")).where("own < block or a < b")
+    return pairs.groupBy(F.least("a", "b").alias("first"), F.greatest("a", "b").alias("second")).agg(F.count("*").alias("shared"))
+
+
+def changed_keys(before: DataFrame, after: DataFrame, key: str) -> DataFrame:
+    """Keys whose rows differ between two states of a table: ``key, change, rows_before, rows_after``.
+
+    Rows are compared over all columns, NULL equal to NULL, in any order and
+    with their repeats. ``change`` is ``added``, ``removed`` or ``changed``.
+    """
+    def counted(rows: DataFrame, old: int) -> DataFrame:
+        return rows.select(*after.columns, F.lit(old).alias("_old"), F.lit(1 - old).alias("_new"))
+
+    rows = counted(before, 1).unionByName(counted(after, 0)).groupBy(*after.columns).agg(F.sum("_old").alias("_old"), F.sum("_new").alias("_new"))
+    keys = rows.groupBy(key).agg(
+        F.sum("_old").alias("rows_before"), F.sum("_new").alias("rows_after"), F.max(F.col("_old") != F.col("_new")).alias("_differs"))
+    change = F.when(F.col("rows_before") == 0, "added").when(F.col("rows_after") == 0, "removed").otherwise("changed")
+    return keys.where("_differs").select(key, change.alias("change"), "rows_before", "rows_after")

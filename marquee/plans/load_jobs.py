@@ -17,9 +17,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marquee.operators import profile
+from marquee.operators.combine import changed_keys
 from marquee.plans import films
 from marquee.plans.inputs import FilmInputs
-from marquee.sources.tables import LoadReport, TableStore, fresh_dir, reports_frame, write_table
+from marquee.sources.tables import LoadReport, TableStore, fresh_dir, reports_frame, shared_dir, write_table
 
 MOVIES_TABLE = "movies"
 RATINGS_TABLE = "ratings"
@@ -56,6 +57,23 @@ def load_movies(spark: SparkSession, tables_dir: str, store: TableStore | None =
     return store.read(spark, MOVIES_TABLE)
 
 
+def refresh_movies(inputs: FilmInputs, store: TableStore) -> DataFrame:
+    """Bring table ``movies`` up to date with a delivery and list the films that changed.
+
+    One row per ``kaggle_id`` whose rows differ: ``change`` is ``added``,
+    ``removed`` or ``changed``, with its number of rows before and after. The
+    same delivery once more finds no changes and leaves the table's files alone.
+    """
+    spark = inputs.spark
+    shared_dir(spark)
+    new = TableStore(root=fresh_dir(spark, "refresh"))
+    write_table(inputs.movies, new, MOVIES_TABLE, "create")
+    changes = changed_keys(store.read(spark, MOVIES_TABLE), new.read(spark, MOVIES_TABLE), "kaggle_id").checkpoint()
+    if not changes.isEmpty():
+        store.replace_whole(new.read(spark, MOVIES_TABLE), MOVIES_TABLE)
+    return changes
+
+
 def load_ratings_append(spark: SparkSession, tables_dir: str, store: TableStore | None = None, runs: int = 2) -> DataFrame:
     """Append all ratings ``runs`` times (creating the table first) and read it back."""
     store = store or TableStore(root=fresh_dir(spark, "ratings-append"))

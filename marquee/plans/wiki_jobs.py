@@ -123,6 +123,11 @@ def scan_json_records(spark: SparkSession, path: str) -> DataFrame:
     return recsrc.key_values(recsrc.read_json_arrays(spark, path), "ord")
 
 
+def scan_json_lines(spark: SparkSession, path: str) -> DataFrame:
+    """Read JSON Lines files as ``(ord, key, kind, value)`` rows in source order."""
+    return recsrc.key_values(recsrc.read_json_lines(spark, path), "ord")
+
+
 def normalize_money(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Box office and budget of each film record in dollars."""
     kept = FilmInputs(spark, tables_dir).film_records

@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from marquee.functions import variants
+from marquee.sources.tables import shared_dir
 
 RECORD_TYPE = "map<string,variant>"
 
@@ -38,6 +39,18 @@ def _parsed_object(text: Column, where: Column) -> Column:
     )
 
 
+def _only_object(line: Column, where: Column) -> Column:
+    """One-element array of the object that a line holds and nothing else; any other line fails the job and names ``where``.
+
+    The line is read as the content of an array: the parser passes over what
+    follows a complete value, but not within an array.
+    """
+    strict = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+    found = F.from_json(F.concat(F.lit("["), line, F.lit("]")), f"array<{RECORD_TYPE}>", strict)
+    bad = F.raise_error(F.concat(F.lit("a line is not a JSON object in "), where)).cast(f"array<{RECORD_TYPE}>")
+    return F.transform(F.array(found), lambda a: F.when((F.size(a) == 1) & a[0].isNotNull(), a).otherwise(bad)[0])
+
+
 def parse_records(df: DataFrame, text_col: str = "record", order_col: str = "rec_no") -> DataFrame:
     """``(order_col, text_col)`` rows to ``(order_col, text_col, rec)``.
 
@@ -81,6 +94,29 @@ def read_json_arrays(spark: SparkSession, path: str) -> DataFrame:
     )
 
 
+def read_json_lines(spark: SparkSession, path: str) -> DataFrame:
+    """Read files with one JSON object per line into ``(ord, rec)`` rows.
+
+    ``ord`` is a record's position over all files taken in file-name order,
+    counting from 0; blank lines don't count. Only a line feed ends a line, with
+    or without a carriage return before it. Large files are read in parts, and
+    the counts of the parts before it give a part's first position. A line
+    that is no JSON object fails the job and its file is named.
+
+    The lines are checkpointed with their place in the part they were read in,
+    so both passes see the same parts.
+    """
+    shared_dir(spark)
+    lines = spark.read.option("lineSep", "\n").text(path).select(
+        F.col("_metadata.file_path").alias("file"), F.col("_metadata.file_block_start").alias("block"), "value")
+    lines = lines.where(~F.col("value").rlike(r"^[ \t\r]*$")).withColumn("at", F.monotonically_increasing_id()).checkpoint()
+    parts = lines.groupBy("file", "block").agg(F.min("at").alias("first"), F.count("*").alias("n"))
+    before = Window.orderBy("file", "block").rowsBetween(Window.unboundedPreceding, -1)
+    parts = parts.select("file", "block", (F.coalesce(F.sum("n").over(before), F.lit(0)) - F.col("first")).alias("shift"))
+    placed = lines.join(parts, ["file", "block"]).select((F.col("at") + F.col("shift")).alias("ord"), F.explode(_only_object(F.col("value"), F.col("file"))).alias("rec"))
+    return placed.select("ord", _one_value_per_key(F.col("rec")).alias("rec"))
+
+
 def key_values(records: DataFrame, order_col: str) -> DataFrame:
     """One row per (record, key): ``order_col, key, kind, value``.
 

@@ -111,6 +111,27 @@ class TableStore:
         return spark.read.format(self.fmt).load(self.location(name))
 
 
+    def replace_whole(self, df: DataFrame, name: str) -> str:
+        """Replace table ``name`` by ``df``, which may read it; the old content stays readable until the new is complete.
+
+        The new content is written beside the table and then takes its name. The
+        old one is kept as ``<name>-before-<id>``, whose path is returned.
+        """
+        if self.jdbc_url:
+            raise ValueError("only a file-based store replaces a table as a whole")
+        spark, mark, place = df.sparkSession, uuid.uuid4().hex, self.location(name)
+        new, old = f"{place}-new-{mark}", f"{place}-before-{mark}"
+        df.write.format(self.fmt).save(new)
+        path = spark._jvm.org.apache.hadoop.fs.Path
+        files = path(place).getFileSystem(spark._jsc.hadoopConfiguration())
+        if not files.rename(path(place), path(old)):
+            raise OSError(f"cannot rename {place}")
+        if not files.rename(path(new), path(place)):
+            files.rename(path(old), path(place))
+            raise OSError(f"cannot rename {new}")
+        return old
+
+
 @dataclass
 class LoadReport:
     """Rows written to one table and the wall time of the write."""
