@@ -14,15 +14,33 @@ from pyspark.sql import functions as F
 from marquee.sources.tables import fresh_dir
 
 
+_FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
+
 def stored(df: DataFrame, label: str) -> DataFrame:
     """``df`` written once to the shared checkpoint folder and read back.
 
     Later steps, and tasks repeated after an executor is lost, read the files
-    instead of computing the rows again.
+    instead of computing the rows again. The shuffle files that the rows were
+    made from are of no more use then, so Spark removes them at once.
     """
-    path = fresh_dir(df.sparkSession, label)
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+    spark = df.sparkSession
+    path, before = fresh_dir(spark, label), spark.conf.get(_FREE_SHUFFLES)
+    spark.conf.set(_FREE_SHUFFLES, "true")
+    try:
+        df.write.parquet(path)
+    finally:
+        spark.conf.set(_FREE_SHUFFLES, before)
+    table = spark.read.schema(df.schema).parquet(path)
+    table.stored_in = path
+    return table
+
+
+def discard(*tables: DataFrame) -> None:
+    """Removes the files of tables that :func:`stored` wrote and nothing reads any more."""
+    for table in tables:
+        path = table.sparkSession._jvm.org.apache.hadoop.fs.Path(table.stored_in)
+        path.getFileSystem(table.sparkSession._jsc.hadoopConfiguration()).delete(path, True)
 
 
 def hub_members(buckets: DataFrame) -> DataFrame:
@@ -89,6 +107,7 @@ def links_in_groups(members: DataFrame, sizes: DataFrame, items: DataFrame, comp
     first = stored(placed.join(items, "id").groupBy(batch).applyInPandas(within, schema), "links")
     split = members.where("blocks > 1")
     if split.isEmpty():
+        discard(members)
         return first
 
     parts = components(first)
@@ -104,7 +123,9 @@ def links_in_groups(members: DataFrame, sizes: DataFrame, items: DataFrame, comp
     columns = ["hub", "id", "part", "block", "asker", "asks"]
     cells = apart.select(columns).unionByName(asked.select(columns))
     second = cells.join(items, "id").groupBy("hub", "block", "asker").applyInPandas(_compared(compare, ["hub"]), schema)
-    return first.unionByName(stored(second, "links"))
+    second = stored(second, "links")
+    discard(members)
+    return first.unionByName(second)
 
 
 def _compared(compare, group: list[str]):
@@ -152,4 +173,5 @@ def components(links: DataFrame) -> DataFrame:
         large = both.join(least, "u").where("v > u").select(F.col("v").alias("u"), F.col("m").alias("v")).distinct()
         least = large.groupBy("u").agg(F.min("v").alias("m"))
         small = large.join(least, "u").select(F.explode(F.array(F.struct("u", F.col("m").alias("v")), F.struct(F.col("v").alias("u"), F.col("m").alias("v")))).alias("e"))
-        edges = stored(small.select("e.*").where("u <> v").distinct(), "edges")
+        edges, old = stored(small.select("e.*").where("u <> v").distinct(), "edges"), edges
+        discard(old)

@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from marquee.llm.grouping import Parts, components, hub_members, links_in_groups, stored
+from marquee.llm.grouping import Parts, components, discard, hub_members, links_in_groups, stored
 from marquee.llm.text import encoded, mixed, slices, word_hashes
 
 _PLAIN = bytes(
@@ -276,11 +276,13 @@ def repeated_lines(docs: DataFrame, *, similarity: float = 0.9, min_words: int =
         F.collect_list(F.struct("id", F.col("first.line").alias("line"))).alias("wanted"))
     items = stored(texts.join(wanted, "doc_id").mapInArrow(
         _line_texts(similarity), "id long, text binary, size long, keys array<long>"), "line-texts")
+    every = items
     groups = stored(hub_members(items.select("id", F.explode("keys").alias("key"))), "line-groups")
-    items = items.drop("keys")
+    items = items.drop("keys").join(groups.select("id").distinct(), "id", "left_semi")
     if not items.groupBy("id").count().where("count > 1").isEmpty():  # rows with one doc_id gave a line each
         items = items.dropDuplicates(["id"])
     links = links_in_groups(groups, items.select("id", "size"), items.drop("size"), _comparison(similarity))
+    discard(every, groups)
 
     found = classes.join(components(links), "id", "left").where("n > 1 or component is not null")
     found = found.withColumn("component", F.coalesce("component", "id"))
