@@ -292,19 +292,21 @@ def repeated_lines(docs: DataFrame, *, similarity: float = 0.9, min_words: int =
         F.collect_set("line").alias("drop_lines"))
 
 
-def without_repeated_lines(docs: DataFrame, *, similarity: float = 0.9, min_words: int = MIN_WORDS) -> DataFrame:
+def without_repeated_lines(docs: DataFrame, *, similarity: float = 0.9, min_words: int = MIN_WORDS, count: str = "n_dropped") -> DataFrame:
     """``docs`` with every line that repeats an earlier line of any document taken out of ``text``.
 
-    Adds ``n_dropped``, the number of lines taken out. Of each group of lines
+    Adds ``count``, the number of lines taken out. Of each group of lines
     connected by an edit similarity of at least ``similarity`` the first in
     order of ``(doc_id, line number)`` stays. Null texts, empty texts and rows
     without an id stay as they are. Rows with one id are numbered alike, so a
-    repeated row keeps the same lines. All other columns are passed through.
+    repeated row keeps the same lines. All other columns are passed through,
+    but for one already named as ``count`` says.
     """
-    drops = repeated_lines(docs, similarity=similarity, min_words=min_words)
-    drops = drops.withColumnRenamed("doc_id", "__id")
-    joined = docs.join(drops, F.col("doc_id").cast("long") == F.col("__id"), "left").select(
-        *[docs[c] for c in docs.columns], "drop_lines")
-    schema = joined.schema
-    return joined.mapInArrow(_without_lines, schema).select(
-        *docs.columns, F.coalesce(F.size("drop_lines"), F.lit(0)).cast("long").alias("n_dropped"))
+    drops = repeated_lines(docs, similarity=similarity, min_words=min_words).toDF("id", "drop_lines")
+    # The other columns travel as one, so none of their names can clash.
+    others = [c for c in docs.columns if c not in ("text", count)]
+    rows = docs.select("text", F.struct(*[docs[f"`{c}`"] for c in others]).alias("doc"))
+    joined = rows.join(drops, F.col("doc.doc_id").cast("long") == F.col("id"), "left").select("doc", "text", "drop_lines")
+    left = joined.mapInArrow(_without_lines, joined.schema)
+    columns = [F.col("text") if c == "text" else F.col("doc").getField(c).alias(c) for c in docs.columns if c != count]
+    return left.select(*columns, F.coalesce(F.size("drop_lines"), F.lit(0)).cast("long").alias(count))

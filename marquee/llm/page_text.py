@@ -14,6 +14,7 @@ from __future__ import annotations
 import json
 import re
 from collections.abc import Iterator
+from hashlib import blake2b
 from html import unescape
 
 import pyarrow as pa
@@ -26,6 +27,7 @@ _TOKEN = re.compile(r"<!--.*?(?:-->|$)|<(/?)([a-zA-Z][^\s/>]*)((?:\"[^\"]*\"|'[^
 _NAMED = re.compile(r"\b(?:class|id|role|itemprop)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.I)
 _HIDDEN = re.compile(r"\bhidden\b|display\s*:\s*none|aria-hidden\s*=\s*[\"']?true", re.I)
 _HINT = re.compile(r"[a-z]+")
+_HAVING = re.compile(r"(?:no|has|have|with|without)[-_]")
 
 #: Elements without content.
 VOID = set("area base br col embed hr img input link meta param source track wbr".split())
@@ -35,6 +37,8 @@ RAW = set("script style textarea title noscript iframe xmp".split())
 INLINE = set("a abbr acronym b bdi bdo big br cite code data del dfn em font i img ins kbd mark q rp rt ruby s samp small span strike strong sub sup time tt u var wbr".split())
 #: Elements that never hold article text.
 FURNITURE = set("head nav footer aside form script style noscript template iframe svg canvas button select textarea dialog menu object audio video title".split())
+#: Elements that hold a whole page or its main part, whatever their names say.
+WHOLE = {"html", "body", "main"}
 #: Words in class, id and role that mark other parts than the article.
 OTHER_PARTS = set(
     "ad ads advert adverts advertisement advertising banner breadcrumb breadcrumbs comment comments cookie cookies consent disqus footer "
@@ -48,6 +52,8 @@ SELF_CLOSING = {"li": {"ul", "ol"}, "p": set(), "td": {"table"}, "tr": {"table"}
 TEXT = "#"
 #: Pages that must agree on a text outside an article before it counts as the host's own.
 LEAST_PAGES = 3
+#: Elements nested deeper than this are read as the texts they hold.
+DEEPEST = 100
 
 
 class Group:
@@ -62,11 +68,16 @@ class Group:
 
 
 def _label(tag: str, attributes: str) -> str:
-    """The tag with what its names say about its part of the page; other names differ too much to align."""
+    """The tag with what its names say about its part of the page; other names differ too much to align.
+
+    Names such as ``no-sidebar`` tell what a part has or lacks, not what it is.
+    An article is another part only by a whole name, and the page itself never is.
+    """
     if _HIDDEN.search(attributes):
         return f"{tag}!"
-    found = {w for m in _NAMED.finditer(attributes) for w in _HINT.findall((m[1] or m[2] or m[3] or "").lower())}
-    hints = found & OTHER_PARTS
+    names = [n for m in _NAMED.finditer(attributes) for n in (m[1] or m[2] or m[3] or "").lower().split() if not _HAVING.match(n)]
+    found = {w for n in names for w in _HINT.findall(n)}
+    hints = set() if tag in WHOLE else set(names) & OTHER_PARTS if tag == "article" else found & OTHER_PARTS
     return tag + ("-" if hints else "+" if found & ARTICLE_PARTS else "")
 
 
@@ -124,6 +135,23 @@ def parse(html: str) -> Group:
     if at < len(html):
         text.append(html[at:])
     end_text()
+    return _shallow(root)
+
+
+def _shallow(root: Group) -> Group:
+    """``root`` with each group at the deepest level holding its texts directly."""
+    level = [root]
+    for _ in range(DEEPEST):
+        level = [p for g in level for p in g.parts]
+    for group in level:
+        texts, left = [], group.parts[::-1]
+        while left:
+            part = left.pop()
+            if part.label == TEXT:
+                texts.append(part)
+            elif not _furniture(part.label):
+                left += part.parts[::-1]
+        group.parts = texts
     return root
 
 
@@ -176,10 +204,10 @@ def from_list(x: list) -> Group:
 
 
 def _short(g: Group, most: int = 200) -> Group:
-    """Long texts only differ or not; a wrapper keeps their beginning and length."""
+    """Long texts only differ or not, so a wrapper keeps a digest of them."""
     if g.text is not None:
         text = " ".join(g.text.split())
-        g.text = text if len(text) <= most else f"{text[:most]}\0{len(text)}"
+        g.text = text if len(text) <= most else blake2b(text.encode("utf-8", "surrogatepass"), digest_size=16).hexdigest()
     for p in g.parts:
         _short(p, most)
     return g
@@ -189,13 +217,16 @@ def _furniture(label: str) -> bool:
     return label[-1] in "-!" or label.rstrip("+") in FURNITURE
 
 
-def article_label(group: Group) -> str | None:
-    """The label of the element that holds the article: ``article``, then ``main``, then by its names."""
+def article_label(group: Group, anywhere: bool = False) -> str | None:
+    """The label of the element that holds the article: ``article``, then ``main``, then by its names.
+
+    With ``anywhere`` it may lie within parts whose names mark them as others.
+    """
     found: set[str] = set()
 
     def walk(g: Group) -> None:
         for p in g.parts:
-            if p.label != TEXT and not _furniture(p.label):
+            if p.label != TEXT and (not _furniture(p.label) or anywhere and p.label[-1] == "-"):
                 found.add(p.label)
                 walk(p)
 
@@ -208,9 +239,10 @@ def main_text(html: str, wrapper: Group) -> str:
     """Blocks of the page's article text, joined by blank lines."""
     page = parse(html)
     article = article_label(page)
-    blocks: list[str] = []
+    anywhere = article is None
+    article = article or article_label(page, anywhere=True)
 
-    def walk(group: Group, known: Group | None, inside: bool) -> None:
+    def walk(group: Group, known: Group | None, inside: bool, blocks: list[str]) -> list[str]:
         for part in group.parts:
             own = next((p for p in known.parts if p.label == part.label), None) if known else None
             if part.label == TEXT:
@@ -218,11 +250,12 @@ def main_text(html: str, wrapper: Group) -> str:
                 shared = article is None and own is not None and own.text is not None and own.pages >= LEAST_PAGES
                 if inside and not shared and (text := " ".join(unescape(part.text).split())):
                     blocks.append(text)
-            elif not _furniture(part.label) and not (part.label == "header" and not (inside and article)):
-                walk(part, own, inside or part.label == article)
+            elif anywhere and not inside and part.label[-1] == "-" or not _furniture(part.label) and not (part.label == "header" and not (inside and article)):
+                walk(part, own, inside or part.label == article, blocks)
+        return blocks
 
-    walk(page, wrapper, article is None)
-    return "\n\n".join(blocks)
+    # Where a host's pages are all alike, nothing tells its own texts from a page's, so all stay.
+    return "\n\n".join(walk(page, wrapper, article is None, []) or walk(page, None, article is None, []))
 
 
 def _wrappers(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -73,6 +73,14 @@ def test_repeated_lines_go_and_the_first_stays(spark):
         1: (rows[0][1], 0), 2: ("other words", 1), 3: ("", 2), 4: (None, 0), 5: ("", 0), None: (line, 0), 6: (rows[6][1], 0)}
 
 
+def test_columns_of_any_name_pass_through(spark):
+    line = "one two three four five six"
+    rows = [(1, line, 7, "a", "b", "c"), (2, line, 8, "d", "e", None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, n_dropped int, drop_lines string, id string, `__id` string")
+    got = without_repeated_lines(docs, count="gone").orderBy("doc_id").collect()
+    assert [tuple(r) for r in got] == [(*rows[0], 0), (2, "", *rows[1][2:], 1)]
+
+
 def test_repeated_lines_in_scripts_without_spaces_go(spark):
     chinese, thai = "今天的天气非常好我们一起去公园散步吧", "วันนี้อากาศดีมากเราไปเดินเล่นกัน"
     rows = [(1, f"{chinese}\n{thai}\n你好"), (2, f"你好\n{thai}\n{chinese}")]

@@ -123,3 +123,33 @@ def test_page_text_is_the_article(spark):
     rows = [(1, "http://a.example/1", page), (2, "http://a.example/2", plain), (3, None, None), (4, "x", "")]
     got = {r.page_id: r.text for r in page_texts(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
     assert got == {1: "Head & tail\n\nOne bold text\n\nTwo", 2: "Only text", 3: "", 4: ""}
+
+
+def _page_texts(spark, pages):
+    rows = [(i, url, html, "clash") for i, (url, html) in enumerate(pages)]
+    return [r.text for r in page_texts(spark.createDataFrame(rows, "page_id long, url string, html string, host string")).orderBy("page_id").collect()]
+
+
+def test_names_that_only_mention_other_parts_keep_the_article(spark):
+    pages = [
+        '<body class="single no-sidebar"><article>One</article></body>', '<body><article class="post has-comments">Two</article></body>',
+        '<div class="content-sidebar-wrap"><article>Three</article><div class="sidebar">x</div></div>',
+        '<article>Four</article><ol class="comment-list"><li><article class="comment">Nice!</article></ol>']
+    assert _page_texts(spark, [(f"http://{i}.example/", p) for i, p in enumerate(pages)]) == ["One", "Two", "Three", "Four"]
+
+
+def test_equal_pages_keep_their_text_and_furniture_goes(spark):
+    """Pages without any known name: what a host repeats goes, unless nothing else is left."""
+    equal = [("http://a.example/", "<div>Hello there</div>")] * 4
+    own = [(f"http://b.example/{i}", f"<table><tr><td>Our shop</td></tr></table><div>Story {i}</div>") for i in range(4)]
+    assert _page_texts(spark, equal + own) == ["Hello there"] * 4 + [f"Story {i}" for i in range(4)]
+
+
+def test_deeply_nested_pages_are_read(spark):
+    page = "<div>a" * 10_000 + "<nav>menu</nav>" + "</div>b" * 10_000
+    assert _page_texts(spark, [("http://a.example/", page)]) == ["\n\n".join(["a"] * 10_000 + ["b"] * 10_000)]
+
+
+def test_signs_that_are_no_letters_have_no_language(spark):
+    model = language_model(spark.createDataFrame([(1, "a half", "en")], "doc_id long, text string, lang string"))
+    assert [r.lang_pred for r in predicted_languages(_docs(spark, ["½", "²", "½ a"]), model).orderBy("doc_id").collect()] == ["und", "und", "en"]
