@@ -4,7 +4,8 @@ Two bigram models are counted, one on target texts, the other on every text. A
 pair of words that the corpus holds often enough has a probability of its own;
 any other pair falls back to its second word, and rare words share one entry.
 The log probability of a text is thus a sum of weights of its words and pairs.
-The weights are a table that grows with the corpus and is joined to the texts.
+The weights are a table that grows with the corpus. The commonest of them go to
+every task, so common words are never shuffled; only the rest is joined to the texts.
 
 A document's score is its per-token loss under the target model minus that
 under the background model; below 0 it is closer to the target.
@@ -26,7 +27,13 @@ from marquee.llm.text import encoded, lower_ascii, mixed, slices, word_hashes
 LEAST = 5
 #: Share of a word's successors that is left to the pairs counted; the rest goes to all other words.
 MIX = 0.7
-PARTS = "row long, doc_id long, key long, n long, n_before long, n_tokens long"
+#: Entries whose weights go to every task, the commonest first.
+COMMONEST = 1 << 19
+#: Size of the filters that tell keys without an entry, in bits: the power of two. A full one lets more rows through, never fewer.
+FILTER_BITS = 26
+MODELS = ("background", "target")
+COUNTS = "key long, n long, n_before long"
+PARTS = "row long, doc_id long, key long, n long, n_before long, n_tokens long, background_sum double, target_sum double"
 
 
 def word_pairs(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
@@ -38,75 +45,134 @@ def word_pairs(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray,
     return np.repeat(np.arange(len(texts)), np.diff(at)), before, words, mixed(before * np.uint64(0x9E3779B97F4A7C15) + mixed(words))
 
 
-def _pair_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        texts = encoded(batch)
-        for i, j in slices(texts):
-            _, before, words, pairs = word_pairs(texts[i:j])
-            pairs, at, n = np.unique(pairs, return_index=True, return_counts=True)
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(x.view(np.int64)) for x in (pairs, before[at], words[at], n)], names=["pair", "before", "word", "n"])
+def _runs(*keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Sorted order of rows by ``keys``, the last one first, and where each distinct row begins in it."""
+    order = np.lexsort(keys)
+    new = np.ones(len(order), dtype=bool)
+    new[1:] = np.any([k[order][1:] != k[order][:-1] for k in keys], axis=0)
+    return order, np.flatnonzero(new)
 
 
-def _parts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _word_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Per word, how often it occurs and how often another follows it; 0 is the start of a text."""
     for batch in batches:
         texts = encoded(batch)
         for i, j in slices(texts):
-            owner, before, words, pairs = word_pairs(texts[i:j])
-            keys, owners = np.concatenate([words, pairs, before]), np.tile(owner, 3)
-            order = np.lexsort((keys, owners))
-            keys, owners, follows = keys[order], owners[order], order >= 2 * len(owner)
-            new = np.ones(len(keys), dtype=bool)
-            new[1:] = (keys[1:] != keys[:-1]) | (owners[1:] != owners[:-1])
-            first = np.flatnonzero(new)
-            n = np.diff(np.append(first, len(keys)))
-            n_before = np.add.reduceat(follows.astype(np.int64), first) if len(first) else n
-            # One more row for each text carries its length, so that texts without words have a row too.
-            rows = batch.column("row").to_numpy()[i:j]
-            own, none = np.concatenate([owners[first], np.arange(j - i)]), np.zeros(j - i, dtype=np.int64)
-            yield pa.RecordBatch.from_arrays([
-                pa.array(rows[own]), batch.column("doc_id").slice(i, j - i).take(pa.array(own)),
-                pa.array(np.concatenate([keys[first], mixed(~rows.view(np.uint64))]).view(np.int64)),
-                pa.array(np.concatenate([n - n_before, none])), pa.array(np.concatenate([n_before, none])),
-                pa.array(np.concatenate([np.zeros(len(first), np.int64), np.bincount(owner, minlength=j - i)])),
-            ], names=["row", "doc_id", "key", "n", "n_before", "n_tokens"])
-
-
-def _weights(pairs: DataFrame, vocabulary: int | None) -> tuple[DataFrame, dict[str, float]]:
-    """Weights of words and pairs under both models, and the log probability of a rare word.
-
-    ``pairs`` has ``pair, before, word`` and the counts ``background`` and ``target``.
-    """
-    models = ("background", "target")
-    sums = [F.sum(m).alias(m) for m in models]
-    words = pairs.groupBy("word").agg(*sums).where(F.col("background") >= LEAST)
+            _, before, words, _ = word_pairs(texts[i:j])
+            keys, which = np.unique(np.concatenate([words, before]), return_inverse=True)
+            n, n_before = (np.bincount(w, minlength=len(keys)) for w in (which[: len(words)], which[len(words) :]))
+            yield pa.RecordBatch.from_arrays([pa.array(keys.view(np.int64)), pa.array(n), pa.array(n_before)], names=["key", "n", "n_before"])
+
+
+def key_filter(keys: DataFrame) -> np.ndarray:
+    """A bit for every key of the column ``key``, in 64-bit words; different keys may share one."""
+    low = f"key & {(1 << FILTER_BITS) - 1}L"
+    bits = keys.selectExpr(f"shiftright({low}, 6) as place", "shiftleft(1L, int(key & 63)) as bit").groupBy("place").agg(F.bit_or("bit").alias("bits"))
+    out, rows = np.zeros(1 << FILTER_BITS - 6, dtype=np.uint64), bits.toArrow()
+    out[rows["place"].to_numpy()] = rows["bits"].to_numpy().view(np.uint64)
+    return out
+
+
+def passing(bits: np.ndarray, keys: np.ndarray) -> np.ndarray:
+    """False for keys that are surely not in the filter."""
+    place = (keys & np.uint64((1 << FILTER_BITS) - 1)) >> np.uint64(6)
+    return (bits[place] >> (keys & np.uint64(63)) & np.uint64(1)).astype(bool)
+
+
+def _pair_counts(known):
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            texts = encoded(batch)
+            for i, j in slices(texts):
+                _, before, words, pairs = word_pairs(texts[i:j])
+                # A pair is not more frequent than its words.
+                often = passing(known.value, words) & passing(known.value, before)
+                pairs, at, n = np.unique(pairs[often], return_index=True, return_counts=True)
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(x.view(np.int64)) for x in (pairs, before[often][at], words[often][at], n)], names=["pair", "before", "word", "n"])
+
+    return run
+
+
+def _parts(commonest, others):
+    """A row for each text with what its commonest words and pairs add up to, and one for each other entry it may have."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        keys, weights = commonest.value
+        for batch in batches:
+            texts = encoded(batch)
+            for i, j in slices(texts):
+                owner, before, words, pairs = word_pairs(texts[i:j])
+                own, sums = np.tile(owner, 3), {}
+                sought = np.concatenate([words, pairs, before])
+                follows = np.arange(len(sought)) >= 2 * len(owner)
+                at = np.minimum(np.searchsorted(keys, sought), max(0, len(keys) - 1))
+                found = keys[at] == sought if len(keys) else np.zeros(len(sought), dtype=bool)
+                for m in MODELS:
+                    value = np.where(follows[found], weights[f"{m}_left"][at[found]], weights[m][at[found]])
+                    sums[m] = np.bincount(own[found], value, minlength=j - i)
+                rest = np.flatnonzero(~found & passing(others.value, sought))
+                order, first = _runs(sought[rest], own[rest])
+                rest = rest[order]
+                n = np.diff(np.append(first, len(rest)))
+                n_before = np.add.reduceat(follows[rest].astype(np.int64), first) if len(first) else n
+                rows, none, no_sum = batch.column("row").to_numpy()[i:j], np.zeros(j - i, dtype=np.int64), np.zeros(len(first))
+                every = np.concatenate([own[rest[first]], np.arange(j - i)])
+                yield pa.RecordBatch.from_arrays([
+                    pa.array(rows[every]), batch.column("doc_id").slice(i, j - i).take(pa.array(every)),
+                    pa.array(np.concatenate([sought[rest[first]], mixed(~rows.view(np.uint64))]).view(np.int64)),
+                    pa.array(np.concatenate([n - n_before, none])), pa.array(np.concatenate([n_before, none])),
+                    pa.array(np.concatenate([np.zeros(len(first), np.int64), np.bincount(owner, minlength=j - i)])),
+                    *[pa.array(np.concatenate([no_sum, sums[m]])) for m in MODELS],
+                ], names=["row", "doc_id", "key", "n", "n_before", "n_tokens", "background_sum", "target_sum"])
+
+    return run
+
+
+def _both(background: DataFrame, target: DataFrame, count, schema: str, by: list[str]) -> DataFrame:
+    """Counts of ``background`` and ``target`` texts side by side; each number column gets the model's name in front."""
+    sides = []
+    for m, texts in zip(MODELS, (background, target)):
+        rows = texts.select("text").mapInArrow(count, schema)
+        numbers = [c for c in rows.columns if c not in by]
+        sides.append(rows.select(*by, *[(F.col(c) if m == x else F.lit(0).cast("long")).alias(f"{x}_{c}") for x in MODELS for c in numbers]))
+    rows = sides[0].unionByName(sides[1])
+    return rows.groupBy(*by).agg(*[F.sum(c).alias(c) for c in rows.columns if c not in by])
+
+
+def _weights(docs: DataFrame, target: DataFrame, vocabulary: int | None) -> tuple[DataFrame, dict[str, float]]:
+    """Weights of words and pairs under both models, and the log probability of a rare word."""
+    every_word = stored(_both(docs, target, _word_counts, COUNTS, ["key"]), "words")
+    sums = [F.coalesce(F.sum(f"{m}_n"), F.lit(0)).alias(m) for m in MODELS]
+    words = every_word.where(F.col("background_n") >= LEAST)
     if vocabulary:
-        words = words.orderBy(F.desc("background"), "word").limit(vocabulary - 1)
-    words = stored(words, "words")
-    every, known = pairs.agg(*sums).first(), words.agg(F.count("*").alias("words"), *sums).first()
-    total = {m: (every[m] or 0) + known.words + 1 for m in models}
-    rare = {m: float(np.log(((every[m] or 0) - (known[m] or 0) + 1) / total[m])) for m in models}
-    words = words.select("word", *[((F.col(m) + 1) / total[m]).alias(f"{m}_word") for m in models])
+        words = words.orderBy(F.desc("background_n"), "key").limit(vocabulary - 1)
+    every, known = every_word.agg(*sums).first(), words.agg(F.count("*").alias("words"), *sums).first()
+    total = {m: every[m] + known.words + 1 for m in MODELS}
+    rare = {m: float(np.log((every[m] - known[m] + 1) / total[m])) for m in MODELS}
+    words = words.select(F.col("key").alias("word"), F.col("background_n").alias("often"), *[((F.col(f"{m}_n") + 1) / total[m]).alias(f"{m}_word") for m in MODELS])
 
-    after = pairs.groupBy("before").agg(*[F.sum(m).alias(f"{m}_after") for m in models])
-    own = pairs.where(F.col("background") >= LEAST).join(words, "word").join(after, "before")
+    frequent = docs.sparkSession.sparkContext.broadcast(key_filter(every_word.where((F.col("background_n") >= LEAST) | (F.col("key") == 0))))
+    pairs = _both(docs, target, _pair_counts(frequent), "pair long, before long, word long, n long", ["pair", "before", "word"])
+    after = every_word.select(F.col("key").alias("before"), *[F.col(f"{m}_n_before").alias(f"{m}_after") for m in MODELS])
+    own = stored(pairs.where(F.col("background_n") >= LEAST), "word-pairs").join(words.drop("often"), "word").join(after, "before")
 
     def seen(m: str, value: Column) -> Column:
-        return F.when(F.col(m) > 0, value)
+        return F.when(F.col(f"{m}_n") > 0, value)
 
-    own = own.select("pair", "before", *[x for m in models for x in (
-        seen(m, MIX * F.col(m) / F.col(f"{m}_after")).alias(m), seen(m, F.col(f"{m}_word")).alias(f"{m}_word"))])
+    own = own.select("pair", "before", F.col("background_n").alias("often"), *[x for m in MODELS for x in (
+        seen(m, MIX * F.col(f"{m}_n") / F.col(f"{m}_after")).alias(m), seen(m, F.col(f"{m}_word")).alias(f"{m}_word"))])
     own = stored(own, "pair-chances")
     # What the pairs of a word leave over is shared by all other words in proportion to their frequency.
     left = own.groupBy("before").agg(*[
-        F.log((1 - F.coalesce(F.sum(m), F.lit(0.0))) / (1 - F.coalesce(F.sum(f"{m}_word"), F.lit(0.0)))).alias(f"{m}_left") for m in models])
+        F.log((1 - F.coalesce(F.sum(m), F.lit(0.0))) / (1 - F.coalesce(F.sum(f"{m}_word"), F.lit(0.0)))).alias(f"{m}_left") for m in MODELS])
     nothing = F.lit(0.0)
-    of_pairs = own.join(left, "before").select(F.col("pair").alias("key"), *[
-        x for m in models for x in (
+    of_pairs = own.join(left, "before").select(F.col("pair").alias("key"), "often", *[
+        x for m in MODELS for x in (
             F.coalesce(F.log(m) - F.log(f"{m}_word") - F.col(f"{m}_left"), nothing).alias(m), nothing.alias(f"{m}_left"))])
-    of_words = words.withColumnRenamed("word", "key").join(left.withColumnRenamed("before", "key"), "key", "full").select("key", *[
-        x for m in models for x in (
-            F.coalesce(F.log(f"{m}_word") - rare[m], nothing).alias(m), F.coalesce(f"{m}_left", nothing).alias(f"{m}_left"))])
+    of_words = words.withColumnRenamed("word", "key").join(left.withColumnRenamed("before", "key"), "key", "full").select(
+        "key", F.coalesce("often", F.lit(1 << 62)).alias("often"), *[
+            x for m in MODELS for x in (
+                F.coalesce(F.log(f"{m}_word") - rare[m], nothing).alias(m), F.coalesce(f"{m}_left", nothing).alias(f"{m}_left"))])
     return stored(of_pairs.unionByName(of_words), "weights"), rare
 
 
@@ -122,18 +188,21 @@ def domain_scores(docs: DataFrame, target: DataFrame, vocabulary: int | None = N
     counted and scored each; other columns are not read.
     """
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
-    counts = "pair long, before long, word long, n long"
-    none = F.lit(0).cast("long")
-    pairs = texts.select("text").mapInArrow(_pair_counts, counts).withColumnRenamed("n", "background").withColumn("target", none)
-    pairs = pairs.unionByName(
-        target.select("text").mapInArrow(_pair_counts, counts).withColumnRenamed("n", "target").withColumn("background", none))
-    pairs = stored(pairs.groupBy("pair", "before", "word").agg(
-        F.sum("background").alias("background"), F.sum("target").alias("target")), "word-pairs")
-    weights, rare = _weights(pairs, vocabulary)
-
-    parts = texts.withColumn("row", F.monotonically_increasing_id()).mapInArrow(_parts, PARTS)
-    found = parts.join(weights, "key", "left").groupBy("row", "doc_id").agg(F.sum("n_tokens").alias("n_tokens"), *[
-        F.coalesce(F.sum(F.col("n") * F.col(m) + F.col("n_before") * F.col(f"{m}_left")), F.lit(0.0)).alias(m) for m in rare])
-    loss = {m: F.when(F.col("n_tokens") > 0, -F.col(m) / F.col("n_tokens") - rare[m]) for m in rare}
+    weights, rare = _weights(texts, target, vocabulary)
+    top = weights.orderBy(F.desc("often"), "key").limit(COMMONEST).toArrow()
+    if top.num_rows == COMMONEST:
+        last = {c: top[c][-1].as_py() for c in ("often", "key")}
+        others = weights.where((F.col("often") < last["often"]) | (F.col("often") == last["often"]) & (F.col("key") > last["key"]))
+    else:
+        others = weights.limit(0)
+    keys = top["key"].to_numpy().view(np.uint64)
+    order = np.argsort(keys)
+    share = docs.sparkSession.sparkContext.broadcast
+    commonest = share((keys[order], {c: top[c].to_numpy()[order] for m in MODELS for c in (m, f"{m}_left")}))
+
+    parts = texts.withColumn("row", F.monotonically_increasing_id()).mapInArrow(_parts(commonest, share(key_filter(others))), PARTS)
+    found = parts.join(others.drop("often"), "key", "left").groupBy("row", "doc_id").agg(F.sum("n_tokens").alias("n_tokens"), *[
+        (F.sum(f"{m}_sum") + F.coalesce(F.sum(F.col("n") * F.col(m) + F.col("n_before") * F.col(f"{m}_left")), F.lit(0.0))).alias(m) for m in MODELS])
+    loss = {m: F.when(F.col("n_tokens") > 0, -F.col(m) / F.col("n_tokens") - rare[m]) for m in MODELS}
     return found.select("doc_id", "n_tokens", loss["target"].alias("target_loss"), loss["background"].alias("background_loss")).withColumn(
         "loss_difference", F.col("target_loss") - F.col("background_loss"))
