@@ -36,13 +36,18 @@ COUNTS = "key long, n long, n_before long"
 PARTS = "row long, doc_id long, key long, n long, n_before long, n_tokens long, background_sum double, target_sum double"
 
 
+def pair_keys(before: np.ndarray, words: np.ndarray) -> np.ndarray:
+    """A hash for each word together with the one before it."""
+    return mixed(before * np.uint64(0x9E3779B97F4A7C15) + mixed(words))
+
+
 def word_pairs(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
     """Per word of ``texts``: its text's number, the hash of the word before it (0 at the start), its own, and the pair's."""
     words, at = word_hashes([lower_ascii(t) for t in texts])
     before = np.zeros_like(words)
     before[1:] = words[:-1]
     before[at[:-1][np.diff(at) > 0]] = 0
-    return np.repeat(np.arange(len(texts)), np.diff(at)), before, words, mixed(before * np.uint64(0x9E3779B97F4A7C15) + mixed(words))
+    return np.repeat(np.arange(len(texts)), np.diff(at)), before, words, pair_keys(before, words)
 
 
 def _runs(*keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -87,13 +92,20 @@ def _pair_counts(known):
                 _, before, words, pairs = word_pairs(texts[i:j])
                 # A pair is not more frequent than its words.
                 often = passing(known.value, words) & passing(known.value, before)
-                pairs, at, n = np.unique(pairs[often], return_index=True, return_counts=True)
+                _, at, n = np.unique(pairs[often], return_index=True, return_counts=True)
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(x.view(np.int64)) for x in (pairs, before[often][at], words[often][at], n)], names=["pair", "before", "word", "n"])
+                    [pa.array(x.view(np.int64)) for x in (before[often][at], words[often][at], n)], names=["before", "word", "n"])
 
     return run
 
 
+def _with_keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Pairs with their hash, which need not be shuffled while they are counted."""
+    for batch in batches:
+        before, words = (batch.column(c).to_numpy().view(np.uint64) for c in ("before", "word"))
+        yield batch.append_column("pair", pa.array(pair_keys(before, words).view(np.int64)))
+
+
 def _parts(commonest, others):
     """A row for each text with what its commonest words and pairs add up to, and one for each other entry it may have."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -152,9 +164,10 @@ def _weights(docs: DataFrame, target: DataFrame, vocabulary: int | None) -> tupl
     words = words.select(F.col("key").alias("word"), F.col("background_n").alias("often"), *[((F.col(f"{m}_n") + 1) / total[m]).alias(f"{m}_word") for m in MODELS])
 
     frequent = docs.sparkSession.sparkContext.broadcast(key_filter(every_word.where((F.col("background_n") >= LEAST) | (F.col("key") == 0))))
-    pairs = _both(docs, target, _pair_counts(frequent), "pair long, before long, word long, n long", ["pair", "before", "word"])
+    pairs = _both(docs, target, _pair_counts(frequent), "before long, word long, n long", ["before", "word"]).where(F.col("background_n") >= LEAST)
+    pairs = stored(pairs.mapInArrow(_with_keys, "before long, word long, background_n long, target_n long, pair long"), "word-pairs")
     after = every_word.select(F.col("key").alias("before"), *[F.col(f"{m}_n_before").alias(f"{m}_after") for m in MODELS])
-    own = stored(pairs.where(F.col("background_n") >= LEAST), "word-pairs").join(words.drop("often"), "word").join(after, "before")
+    own = pairs.join(words.drop("often"), "word").join(after, "before")
 
     def seen(m: str, value: Column) -> Column:
         return F.when(F.col(f"{m}_n") > 0, value)
@@ -188,7 +201,7 @@ def domain_scores(docs: DataFrame, target: DataFrame, vocabulary: int | None = N
     counted and scored each; other columns are not read.
     """
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
-    weights, rare = _weights(texts, target, vocabulary)
+    weights, rare = _weights(texts, stored(target.select("text"), "target-texts"), vocabulary)
     top = weights.orderBy(F.desc("often"), "key").limit(COMMONEST).toArrow()
     if top.num_rows == COMMONEST:
         last = {c: top[c][-1].as_py() for c in ("often", "key")}
