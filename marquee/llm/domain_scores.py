@@ -31,6 +31,8 @@ MIX = 0.7
 COMMONEST = 1 << 19
 #: Size of the filters that tell keys without an entry, in bits: the power of two. A full one lets more rows through, never fewer.
 FILTER_BITS = 26
+#: Bytes of text whose words are counted at once.
+SLICE = 1 << 20
 MODELS = ("background", "target")
 COUNTS = "key long, n long, n_before long"
 PARTS = "row long, doc_id long, key long, n long, n_before long, n_tokens long, background_sum double, target_sum double"
@@ -62,7 +64,7 @@ def _word_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Per word, how often it occurs and how often another follows it; 0 is the start of a text."""
     for batch in batches:
         texts = encoded(batch)
-        for i, j in slices(texts):
+        for i, j in slices(texts, SLICE):
             _, before, words, _ = word_pairs(texts[i:j])
             keys, which = np.unique(np.concatenate([words, before]), return_inverse=True)
             n, n_before = (np.bincount(w, minlength=len(keys)) for w in (which[: len(words)], which[len(words) :]))
@@ -88,7 +90,7 @@ def _pair_counts(known):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             texts = encoded(batch)
-            for i, j in slices(texts):
+            for i, j in slices(texts, SLICE):
                 _, before, words, pairs = word_pairs(texts[i:j])
                 # A pair is not more frequent than its words.
                 often = passing(known.value, words) & passing(known.value, before)
@@ -112,7 +114,7 @@ def _parts(commonest, others):
         keys, weights = commonest.value
         for batch in batches:
             texts = encoded(batch)
-            for i, j in slices(texts):
+            for i, j in slices(texts, SLICE):
                 owner, before, words, pairs = word_pairs(texts[i:j])
                 own, sums = np.tile(owner, 3), {}
                 sought = np.concatenate([words, pairs, before])
