@@ -15,7 +15,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from marquee.llm.grouping import Parts, components, discard, hub_members, links_in_groups, stored
@@ -30,6 +30,8 @@ RUNS = (4, 7, 10, 12)
 #: Chance that a line as far apart as is allowed, with edits anywhere, has none of a line's keyed runs.
 MISS = 0.005
 MIN_WORDS = 5
+#: Bytes that a line takes in a group besides its text.
+LINE_COST = 64
 #: Thai, Lao, Burmese, Khmer, Japanese and Chinese put no spaces between words; two of their characters count as a word.
 _UNSPACED = re.compile("[\u0e00-\u0eff\u1000-\u109f\u1780-\u17ff\u3040-\u30ff\u3400-\u9fff\U00020000-\U0003ffff]")
 LINES = "doc_id long, line long, id long"
@@ -142,7 +144,7 @@ def _line_texts(similarity: float):
                 ends = np.cumsum(np.bincount(owners, minlength=len(plain)))
                 keys = pa.array(keys[np.argsort(owners, kind="stable")].view(np.int64))
                 yield pa.RecordBatch.from_arrays([
-                    pa.array(ids, pa.int64()), pa.array(plain, pa.binary()), pa.array([len(x) + 64 for x in plain], pa.int64()),
+                    pa.array(ids, pa.int64()), pa.array(plain, pa.binary()), pa.array([len(x) + LINE_COST for x in plain], pa.int64()),
                     pa.ListArray.from_arrays(pa.array(np.concatenate([[0], ends]), pa.int32()), keys),
                 ], names=["id", "text", "size", "keys"])
 
@@ -259,6 +261,18 @@ def _without_lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
         yield batch.set_column(at, "text", pa.array(out, batch.schema.field(at).type))
 
 
+def with_partners(members: DataFrame, similarity: float) -> DataFrame:
+    """The members ``(hub, id)`` of groups that some other member is similar enough in length to; hubs stay with them.
+
+    Most groups meet by a common phrase alone. Next to each other by length,
+    their lines show that without their texts being moved.
+    """
+    by_length, size = Window.partitionBy("hub").orderBy("size", "id"), F.col("size") - LINE_COST
+    near = (F.lag("size").over(by_length) - LINE_COST >= similarity * size) | (size >= similarity * (F.lead("size").over(by_length) - LINE_COST))
+    kept = members.withColumn("near", F.coalesce(near, F.lit(False))).where(F.col("near") | (F.col("id") == F.col("hub")))
+    return kept.withColumn("others", F.count_if("near").over(Window.partitionBy("hub"))).where("others > 0").select("hub", "id")
+
+
 def repeated_lines(docs: DataFrame, *, similarity: float = 0.9, min_words: int = MIN_WORDS) -> DataFrame:
     """``doc_id, drop_lines``: the numbers, from 0, of the lines that repeat an earlier one.
 
@@ -277,10 +291,11 @@ def repeated_lines(docs: DataFrame, *, similarity: float = 0.9, min_words: int =
     items = stored(texts.join(wanted, "doc_id").mapInArrow(
         _line_texts(similarity), "id long, text binary, size long, keys array<long>"), "line-texts")
     every = items
-    groups = stored(hub_members(items.select("id", F.explode("keys").alias("key"))), "line-groups")
-    items = items.drop("keys").join(groups.select("id").distinct(), "id", "left_semi")
     if not items.groupBy("id").count().where("count > 1").isEmpty():  # rows with one doc_id gave a line each
         items = items.dropDuplicates(["id"])
+    members = hub_members(items.select("id", F.explode("keys").alias("key")))
+    groups = stored(with_partners(members.join(items.select("id", "size"), "id"), similarity), "line-groups")
+    items = items.drop("keys").join(groups.select("id").distinct(), "id", "left_semi")
     links = links_in_groups(groups, items.select("id", "size"), items.drop("size"), _comparison(similarity))
     discard(every, groups)
 
