@@ -31,6 +31,8 @@ MIX = 0.7
 COMMONEST = 1 << 19
 #: Size of the filters that tell keys without an entry, in bits: the power of two. A full one lets more rows through, never fewer.
 FILTER_BITS = 26
+#: Pairs are counted in so many turns, so that only a part of them is on disk at a time.
+TURNS = 3
 #: Bytes of text whose words are counted at once.
 SLICE = 1 << 20
 MODELS = ("background", "target")
@@ -86,14 +88,14 @@ def passing(bits: np.ndarray, keys: np.ndarray) -> np.ndarray:
     return (bits[place] >> (keys & np.uint64(63)) & np.uint64(1)).astype(bool)
 
 
-def _pair_counts(known):
+def _pair_counts(known, turn: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             texts = encoded(batch)
             for i, j in slices(texts, SLICE):
                 _, before, words, pairs = word_pairs(texts[i:j])
                 # A pair is not more frequent than its words.
-                often = passing(known.value, words) & passing(known.value, before)
+                often = (pairs % np.uint64(TURNS) == turn) & passing(known.value, words) & passing(known.value, before)
                 _, at, n = np.unique(pairs[often], return_index=True, return_counts=True)
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(x.view(np.int64)) for x in (before[often][at], words[often][at], n)], names=["before", "word", "n"])
@@ -166,8 +168,11 @@ def _weights(docs: DataFrame, target: DataFrame, vocabulary: int | None) -> tupl
     words = words.select(F.col("key").alias("word"), F.col("background_n").alias("often"), *[((F.col(f"{m}_n") + 1) / total[m]).alias(f"{m}_word") for m in MODELS])
 
     frequent = docs.sparkSession.sparkContext.broadcast(key_filter(every_word.where((F.col("background_n") >= LEAST) | (F.col("key") == 0))))
-    pairs = _both(docs, target, _pair_counts(frequent), "before long, word long, n long", ["before", "word"]).where(F.col("background_n") >= LEAST)
-    pairs = stored(pairs.mapInArrow(_with_keys, "before long, word long, background_n long, target_n long, pair long"), "word-pairs")
+    pairs = None
+    for turn in range(TURNS):
+        part = _both(docs, target, _pair_counts(frequent, turn), "before long, word long, n long", ["before", "word"]).where(F.col("background_n") >= LEAST)
+        part = stored(part.mapInArrow(_with_keys, "before long, word long, background_n long, target_n long, pair long"), "word-pairs")
+        pairs = part if pairs is None else pairs.unionByName(part)
     after = every_word.select(F.col("key").alias("before"), *[F.col(f"{m}_n_before").alias(f"{m}_after") for m in MODELS])
     own = pairs.join(words.drop("often"), "word").join(after, "before")
 
