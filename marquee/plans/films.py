@@ -25,7 +25,7 @@ from marquee.operators import columns as cols
 from marquee.operators import combine, records, rows
 from marquee.plans import rules
 from marquee.sources.records import parse_records
-from marquee.sources.tables import shared_dir
+from marquee.sources.tables import checkpointed
 
 
 def parse_wiki(raw: DataFrame) -> DataFrame:
@@ -116,8 +116,7 @@ def typed_wiki(survivors: DataFrame) -> DataFrame:
     the records are parsed and shuffled once, and a lost executor does not
     re-run the deduplication.
     """
-    shared_dir(survivors.sparkSession)
-    survivors = survivors.checkpoint(eager=True)
+    survivors = checkpointed(survivors)
     kept = _kept_flags(survivors, typed_keys())
 
     def field(key: str) -> Column:
@@ -269,3 +268,21 @@ def attach_rating_counts(movies: DataFrame, counts: DataFrame) -> DataFrame:
 def ratings_with_time(ratings: DataFrame) -> DataFrame:
     """Ratings with ``timestamp`` as the UTC wall-clock ``timestamp_ntz``."""
     return ratings.withColumn("timestamp", casts.epoch_seconds_to_utc(F.col("timestamp")))
+
+
+def usable_rating() -> Column:
+    """True on ratings that name a viewer and one of the half-star values; never NULL."""
+    return F.col("userId").isNotNull() & F.coalesce(F.col("rating").isin(rules.RATING_VALUES), F.lit(False))
+
+
+def newest_ratings(ratings: DataFrame) -> DataFrame:
+    """Each viewer's latest usable rating of each film: ``userId, movieId, rating, timestamp``.
+
+    Of different ratings at one time the highest counts, so neither repeated
+    rows nor their order change anything.
+    """
+    # Time and half stars in one number keep the newest by a plain maximum, which Spark takes before the shuffle.
+    stamp = F.col("timestamp") * 16 + (F.col("rating") * 2).cast("long")
+    newest = ratings.where(usable_rating()).groupBy("userId", "movieId").agg(F.max(stamp).alias("stamp"))
+    half_stars = F.col("stamp").bitwiseAND(F.lit(15))
+    return newest.select("userId", "movieId", (half_stars / 2).alias("rating"), F.shiftright("stamp", 4).alias("timestamp"))

@@ -20,7 +20,7 @@ from marquee.operators import profile
 from marquee.operators.combine import changed_keys
 from marquee.plans import films
 from marquee.plans.inputs import FilmInputs
-from marquee.sources.tables import LoadReport, TableStore, fresh_dir, reports_frame, shared_dir, write_table
+from marquee.sources.tables import LoadReport, TableStore, checkpointed, fresh_dir, reports_frame, write_table
 
 MOVIES_TABLE = "movies"
 RATINGS_TABLE = "ratings"
@@ -65,10 +65,9 @@ def refresh_movies(inputs: FilmInputs, store: TableStore) -> DataFrame:
     same delivery once more finds no changes and leaves the table's files alone.
     """
     spark = inputs.spark
-    shared_dir(spark)
     new = TableStore(root=fresh_dir(spark, "refresh"))
     write_table(inputs.movies, new, MOVIES_TABLE, "create")
-    changes = changed_keys(store.read(spark, MOVIES_TABLE), new.read(spark, MOVIES_TABLE), "kaggle_id").checkpoint()
+    changes = checkpointed(changed_keys(store.read(spark, MOVIES_TABLE), new.read(spark, MOVIES_TABLE), "kaggle_id"))
     if not changes.isEmpty():
         store.replace_whole(new.read(spark, MOVIES_TABLE), MOVIES_TABLE)
     return changes

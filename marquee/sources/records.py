@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from marquee.functions import variants
-from marquee.sources.tables import shared_dir
+from marquee.sources.tables import checkpointed
 
 RECORD_TYPE = "map<string,variant>"
 
@@ -106,10 +106,9 @@ def read_json_lines(spark: SparkSession, path: str) -> DataFrame:
     The lines are checkpointed with their place in the part they were read in,
     so both passes see the same parts.
     """
-    shared_dir(spark)
     lines = spark.read.option("lineSep", "\n").text(path).select(
         F.col("_metadata.file_path").alias("file"), F.col("_metadata.file_block_start").alias("block"), "value")
-    lines = lines.where(~F.col("value").rlike(r"^[ \t\r]*$")).withColumn("at", F.monotonically_increasing_id()).checkpoint()
+    lines = checkpointed(lines.where(~F.col("value").rlike(r"^[ \t\r]*$")).withColumn("at", F.monotonically_increasing_id()))
     parts = lines.groupBy("file", "block").agg(F.min("at").alias("first"), F.count("*").alias("n"))
     before = Window.orderBy("file", "block").rowsBetween(Window.unboundedPreceding, -1)
     parts = parts.select("file", "block", (F.coalesce(F.sum("n").over(before), F.lit(0)) - F.col("first")).alias("shift"))

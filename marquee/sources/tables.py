@@ -66,6 +66,21 @@ def fresh_dir(spark: SparkSession, label: str) -> str:
     return join_path(root, f"{label}-{uuid.uuid4().hex}")
 
 
+def checkpointed(df: DataFrame) -> DataFrame:
+    """``df`` computed once into the session's shared checkpoint folder, with its lineage cut.
+
+    Spark removes the files once nothing refers to the returned DataFrame any more.
+    """
+    shared_dir(df.sparkSession)
+    conf, clean = df.sparkSession.sparkContext._jsc.sc().conf(), "spark.cleaner.referenceTracking.cleanCheckpoints"
+    before = conf.get(clean, "false")
+    conf.set(clean, "true")
+    try:
+        return df.checkpoint(eager=True)
+    finally:
+        conf.set(clean, before)
+
+
 def jdbc_compatible(df: DataFrame) -> DataFrame:
     """Arrays, maps and structs as JSON text, since SQL databases lack them."""
     cols = []

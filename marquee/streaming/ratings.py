@@ -9,6 +9,8 @@
   named for the batch, so its work follows the batch's size, a late row still
   counts, and a batch replayed after a failure replaces its own counts.
   :func:`read_rating_counts` adds the batches up.
+* :func:`update_current_ratings` keeps each viewer's latest rating of each film
+  in a table, and the rows it cannot use in another.
 """
 
 from __future__ import annotations
@@ -22,7 +24,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from marquee.operators import combine
 from marquee.plans import films, rules
-from marquee.sources.tables import fresh_dir, join_path
+from marquee.sources.tables import TableStore, fresh_dir, join_path
 
 log = logging.getLogger(__name__)
 
@@ -142,3 +144,37 @@ def rating_counts_streaming(spark: SparkSession, tables_dir: str) -> DataFrame:
     return stream_rating_counts(
         spark, join_path(tables_dir, "ratings.parquet"), join_path(work, "counts"), join_path(work, "checkpoint")
     )
+
+
+CURRENT_TABLE, REJECTED_TABLE = "current_ratings", "ratings_rejected"
+
+
+def update_current_ratings(spark: SparkSession, source: str, store: TableStore, checkpoint: str, max_files_per_trigger: int = 1) -> DataFrame:
+    """Take in all new ratings from ``source`` and return table ``current_ratings``.
+
+    Two queries read the stream. One appends unusable rows, unchanged, to table
+    ``ratings_rejected``. The other writes each batch's newest ratings to a
+    folder named for the batch, so a batch replayed after a stop replaces its own
+    rows. The table is then made from all batches: a late row never hides a newer
+    one, and a stop at any point is mended by the next run.
+    """
+    changes = store.location(f"{CURRENT_TABLE}_changes")
+
+    def keep_newest(batch: DataFrame, batch_id: int) -> None:
+        films.newest_ratings(batch).write.mode("overwrite").parquet(join_path(changes, f"batch={batch_id}"))
+
+    ratings = ratings_stream(spark, source, max_files_per_trigger)
+    rejected = ratings.where(~films.usable_rating()).writeStream.format("parquet").option("path", store.location(REJECTED_TABLE))
+    usable = ratings.where(films.usable_rating()).writeStream.foreachBatch(keep_newest)
+    for name, writer in ((REJECTED_TABLE, rejected), (CURRENT_TABLE, usable)):
+        query = writer.option("checkpointLocation", join_path(checkpoint, name)).trigger(availableNow=True).start()
+        query.awaitTermination()
+    newest = films.newest_ratings(spark.read.schema("userId long, movieId long, rating double, timestamp long").parquet(changes))
+    store.write(films.ratings_with_time(newest).withColumnRenamed("timestamp", "rated_at"), CURRENT_TABLE, "replace")
+    return store.read(spark, CURRENT_TABLE)
+
+
+def current_ratings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each viewer's current rating of each film, kept by streaming queries over ``ratings``."""
+    work = fresh_dir(spark, "current-ratings")
+    return update_current_ratings(spark, join_path(tables_dir, "ratings.parquet"), TableStore(root=work), join_path(work, "checkpoint"))
