@@ -1,6 +1,8 @@
 """Packing documents into fixed-length training sequences by cutting-stock column generation.
 
-A document's tokens are cut into full sequences and a rest. The counts of rests
+A document's tokens are cut into full sequences and a rest. Where whole rests
+would leave more than a fiftieth of the sequences empty, they are cut again, at
+a half, a quarter and so on of a sequence, as often as it takes. The counts of rests
 by length are the demand of a cutting-stock problem: a linear program picks how
 often each pattern of lengths fills a sequence, and a knapsack dynamic program
 prices new patterns. Patterns are rounded down to whole sequences, what is left
@@ -22,12 +24,14 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from marquee.llm.grouping import stored
+from marquee.llm.grouping import discard, stored
 from marquee.llm.text import Memo
 from marquee.llm.token_counts import PIECES, byte_symbols, tokenizer_file, word_parts
 
 #: Rests are planned in lengths rounded up to this many tokens.
 GRAIN = 4
+#: Share of the sequences' room that may be padding before rests are cut again.
+PADDING = 0.02
 PIECE_COLUMNS = "doc_id long, start long, length long, ids_crc32 long, doc_tokens long"
 
 
@@ -93,7 +97,18 @@ class TokenIds:
 _encoders: dict[str, TokenIds] = {}
 
 
-def _cut(tokenizer, length: int, end_id: int):
+def rest_parts(rest: int, length: int, halvings: int) -> list[int]:
+    """Lengths that a rest of ``rest`` tokens is cut into: at most one half, one quarter and so on of a sequence, then what is left."""
+    parts = []
+    for k in range(1, halvings + 1):
+        part = (length // GRAIN >> k) * GRAIN
+        if part < rest < length:
+            parts.append(part)
+            rest -= part
+    return [*parts, rest]
+
+
+def _cut(tokenizer, length: int, end_id: int, halvings: int = 0):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         spec = tokenizer.value
         if spec not in _encoders:
@@ -105,9 +120,10 @@ def _cut(tokenizer, length: int, end_id: int):
             for doc, text in zip(batch.column("doc_id").to_pylist(), batch.column("text").to_pylist()):
                 ids = memoryview(encoder.ids(text or "") + end)
                 total = len(ids) // 4
-                for at in range(0, total, length):
-                    piece = ids[4 * at : 4 * (at + length)]
-                    rows.append((doc, at, len(piece) // 4, zlib.crc32(piece), total))
+                at = 0
+                for n in [length] * (total // length) + (rest_parts(total % length, length, halvings) if total % length else []):
+                    rows.append((doc, at, n, zlib.crc32(ids[4 * at : 4 * (at + n)]), total))
+                    at += n
             yield pa.RecordBatch.from_arrays(
                 [pa.array(c, pa.int64()) for c in (zip(*rows) if rows else [[]] * 5)],
                 names=["doc_id", "start", "length", "ids_crc32", "doc_tokens"])
@@ -219,6 +235,24 @@ def plan_patterns(demand: dict[int, int], room: int, gap: float = 1e-3) -> list[
     return plan + [(b[1], 1) for b in bins]
 
 
+def plan_with_cuts(demand: dict[int, int], length: int) -> tuple[list[tuple[Counter, int]], dict[int, int], int]:
+    """The plan for rests cut no more often than little padding takes, its demand, and how often they are halved."""
+    room, best = length // GRAIN, None
+    least = sum(s * n for s, n in demand.items()) / room
+    for halvings in range(room.bit_length()):
+        cut = Counter()
+        for s, n in demand.items():
+            for part in rest_parts(s * GRAIN, length, halvings):
+                cut[part // GRAIN] += n
+        plan = plan_patterns(cut, room)
+        used = sum(n for _, n in plan)
+        if best is None or used < best[0]:
+            best = used, plan, cut, halvings
+        if used <= max(np.ceil(least), least / (1 - PADDING)):
+            break
+    return best[1:]
+
+
 def packed(docs: DataFrame, tokenizer: str | None = None, *, length: int = 1024, end_id: int = 0) -> DataFrame:
     """Every piece of every document with its place in a sequence of at most ``length`` tokens.
 
@@ -236,11 +270,15 @@ def packed(docs: DataFrame, tokenizer: str | None = None, *, length: int = 1024,
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
     pieces = stored(texts.mapInArrow(_cut(spec, length, end_id), PIECE_COLUMNS), "pieces")
     size = F.ceil(F.col("length") / GRAIN).cast("long")
+    demand = {r["size"]: r["count"] for r in pieces.groupBy(size.alias("size")).count().collect()}
+    patterns, demand, halvings = plan_with_cuts(demand, length)
+    if halvings:
+        discard(pieces)
+        pieces = stored(texts.mapInArrow(_cut(spec, length, end_id, halvings), PIECE_COLUMNS), "pieces")
     pieces = pieces.withColumn("size", size)
-    demand = {r["size"]: r["count"] for r in pieces.groupBy("size").count().collect()}
 
     plan, taken, sequence = [], Counter(), 0
-    for pattern, n in plan_patterns(demand, length // GRAIN):
+    for pattern, n in patterns:
         for s, k in pattern.items():
             plan.append((s, taken[s], taken[s] + k * n, k, sequence))
             taken[s] += k * n

@@ -42,6 +42,13 @@ def test_counts_and_pieces_equal_the_tokenizer(spark):
             assert p.offset == end
             end += p.length
         assert end <= 1024
+    # Made-up texts of 800 tokens: whole ones would leave a fifth of every sequence empty.
+    word = next(w for w in (" the", " a") if token_counts(_docs(spark, [w * 799])).first().n_tokens == 799)
+    alike = packed(_docs(spark, [word * 799] * 200)).collect()
+    assert sum(r.length for r in alike) == 160_000 and len({r.sequence_id for r in alike}) <= 160_000 / 1024 / 0.98
+    for sequence in {r.sequence_id for r in alike}:
+        own = sorted((r.offset, r.length) for r in alike if r.sequence_id == sequence)
+        assert [o for o, _ in own] == [sum(n for _, n in own[:i]) for i in range(len(own))] and sum(n for _, n in own) <= 1024
     assert packed(_docs(spark, [])).count() == token_counts(_docs(spark, [])).count() == 0
 
 
@@ -71,6 +78,7 @@ def test_disguised_words_are_restored_and_scored(spark):
             for k in (i - 2, i - 1, i):
                 counts[padded[k : i + 1]] = counts.get(padded[k : i + 1], 0) + 1
     assert [restored(w, Letters(counts)) for w in ("1d10t", "st.u.p.i.d", "stuuupid", "table")] == ["idiot", "stupid", "stupid", "table"]
+    assert restored("s" + "t" * 60 + "upid", Letters(counts)) == "stupid"  # long words are decoded too
 
     texts = ["idiot water on the table", "water on the table"] * 60 + ["what an 1d10t", "a window and water", None, ""]
     labels = spark.createDataFrame([(i, 1 - i % 2) for i in range(120)], "doc_id long, toxic int")
