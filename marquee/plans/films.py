@@ -180,12 +180,12 @@ def metadata_checks(raw: DataFrame) -> Column:
 
 
 def typed_metadata_columns() -> list[Column]:
-    """Typed metadata columns in file order."""
+    """Typed metadata columns in file order, for rows that passed :func:`metadata_checks`."""
     typed = {
-        "budget": casts.to_long_strict(F.col("budget"), "budget", allow_null=False),
-        "id": casts.to_long_strict(F.col("id"), "id"),
-        "popularity": casts.to_double_strict(F.col("popularity"), "popularity"),
-        "release_date": casts.to_date_strict(F.col("release_date"), "release_date"),
+        "budget": casts.to_long_lenient(F.col("budget")),
+        "id": casts.to_long_lenient(F.col("id")),
+        "popularity": casts.to_double_lenient(F.col("popularity")),
+        "release_date": casts.to_date_lenient(F.col("release_date")),
         "revenue": casts.to_double_lenient(F.col("revenue")),
         "runtime": casts.to_double_lenient(F.col("runtime")),
         "vote_average": casts.to_double_lenient(F.col("vote_average")),
