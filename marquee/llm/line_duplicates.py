@@ -1,11 +1,9 @@
 """Fuzzy line deduplication: common runs of letters find similar lines, edit similarity decides.
 
 Lines are compared as their words in lower case, digits as zeros and ASCII
-punctuation left out. Edits leave runs of letters between them as they are, so
-each distinct line is keyed by a few of its runs: those with the smallest
-hashes, which a similar line picks too if it has them. Lines with a common key
-are candidates, and candidates whose edit similarity is high enough are linked.
-Of each connected group the first occurrence stays.
+punctuation left out. Lines with common runs of letters are candidates, and
+candidates whose edit similarity is high enough are linked. Of each connected
+group the first occurrence stays.
 """
 
 from __future__ import annotations
@@ -15,26 +13,22 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from marquee.llm.grouping import Parts, components, discard, hub_members, links_in_groups, stored
+from marquee.llm.grouping import Parts, components, discard, links_in_groups, stored
+from marquee.llm.line_candidates import LINE_COST, letter_counts, line_groups, run_keys
 from marquee.llm.text import encoded, mixed, slices, word_hashes
 
 _PLAIN = bytes(
     c + 32 if 65 <= c <= 90 else c if c >= 128 or 97 <= c <= 122 else 48 if 48 <= c <= 57 else 32 for c in range(256))
-#: Lengths in bytes at which lines pass to the next level; lines are only keyed together with those of their level.
-LEVELS = 22 * 2 ** np.arange(40)
-#: Length of a run in bytes on the first levels; the last holds for all further ones. Shorter lines have shorter runs between edits.
-RUNS = (4, 7, 10, 12)
-#: Chance that a line as far apart as is allowed, with edits anywhere, has none of a line's keyed runs.
-MISS = 0.005
 MIN_WORDS = 5
-#: Bytes that a line takes in a group besides its text.
-LINE_COST = 64
 #: Thai, Lao, Burmese, Khmer, Japanese and Chinese put no spaces between words; two of their characters count as a word.
 _UNSPACED = re.compile("[\u0e00-\u0eff\u1000-\u109f\u1780-\u17ff\u3040-\u30ff\u3400-\u9fff\U00020000-\U0003ffff]")
 LINES = "doc_id long, line long, id long"
+#: Bytes in a row by which two texts are taken to run on together after an edit.
+ANCHOR = 6
+TEXTS = "id long, text binary, size long, letters binary, keys binary, sides binary"
 
 
 def plain_line(line: bytes) -> bytes:
@@ -42,59 +36,6 @@ def plain_line(line: bytes) -> bytes:
     return b" ".join(line.translate(_PLAIN).split())
 
 
-def lowest_runs(lines: list[bytes], run: int, wanted: int) -> tuple[np.ndarray, np.ndarray]:
-    """The ``wanted`` smallest hashes of each line's runs of ``run`` bytes, and the line's number for each."""
-    data = b"".join(lines) + bytes(16)
-    eight = np.ndarray(len(data) - 7, "<u8", data, strides=(1,))
-    lengths = np.array([len(x) for x in lines])
-    size, ends, n = len(data) - 16, np.cumsum(lengths), lengths - run + 1
-    hashes = (eight[:size] & np.uint64((1 << 8 * min(run, 8)) - 1)) * np.uint64(0x9E3779B97F4A7C15)
-    if run > 8:
-        hashes = hashes + eight[run - 8 : size + run - 8] * np.uint64(0xC2B2AE3D27D4EB4F)
-    hashes *= np.uint64(0xD6E8FEB86659FD93)
-    # About twice as many as wanted lie below the limit, so only these need sorting.
-    limits = np.full(len(lines), 2**64 - 1, dtype=np.uint64)
-    limits[n > 2 * wanted] = (2 * wanted / n[n > 2 * wanted] * 2.0**64).astype(np.uint64)
-    at = np.flatnonzero(hashes <= np.repeat(limits, lengths))
-    owner = np.searchsorted(ends, at, "right")
-    inside = at + run <= ends[owner]
-    owner, hashes = owner[inside], hashes[at[inside]]
-    order = np.lexsort((hashes, owner))
-    owner, hashes = owner[order], hashes[order]
-    new = np.ones(len(owner), dtype=bool)
-    new[1:] = (owner[1:] != owner[:-1]) | (hashes[1:] != hashes[:-1])
-    owner, hashes = owner[new], hashes[new]
-    counts = np.bincount(owner, minlength=len(lines))
-    low = np.arange(len(owner)) - np.repeat(np.cumsum(counts) - counts, counts) < wanted
-    return hashes[low], owner[low]
-
-
-def run_keys(lines: list[bytes], similarity: float) -> tuple[np.ndarray, np.ndarray]:
-    """Keys of plain lines, and the number of the line that each key belongs to.
-
-    A line also gets keys of each higher level that a similar line can be long enough for.
-    """
-    lengths = np.array([len(x) for x in lines], dtype=np.int64)
-    lowest = np.searchsorted(LEVELS, lengths, "right")
-    highest = np.searchsorted(LEVELS, lengths / similarity + 1e-6, "right")
-    keys, owners = [np.empty(0, np.uint64)], [np.empty(0, np.int64)]
-    for k, run in enumerate(RUNS):
-        last = len(LEVELS) if k == len(RUNS) - 1 else k
-        own = np.flatnonzero((lowest <= last) & (highest >= k) & (lengths >= run))
-        if not len(own):
-            continue
-        wanted = int(np.ceil(np.log(MISS) / np.log1p(-min(similarity, 0.99) ** run)))
-        hashes, owner = lowest_runs([lines[i] for i in own.tolist()], run, wanted)
-        owner = own[owner]
-        level = np.maximum(lowest[owner], k)
-        while len(owner):
-            keys.append(mixed(hashes + level.astype(np.uint64)))
-            owners.append(owner)
-            more = level < np.minimum(highest[owner], last)
-            hashes, owner, level = hashes[more], owner[more], level[more] + 1
-    return np.concatenate(keys), np.concatenate(owners)
-
-
 def _hashed_lines(min_words: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -140,13 +81,14 @@ def _line_texts(similarity: float):
                         if w["line"] < len(lines):
                             ids.append(w["id"])
                             plain.append(plain_line(lines[w["line"]]))
-                keys, owners = run_keys(plain, similarity)
-                ends = np.cumsum(np.bincount(owners, minlength=len(plain)))
-                keys = pa.array(keys[np.argsort(owners, kind="stable")].view(np.int64))
+                keys, owners, sides = run_keys(plain, similarity)
+                order, ends = np.argsort(owners, kind="stable"), np.cumsum(np.bincount(owners, minlength=len(plain))).tolist()
+                spans, keys, sides = list(zip([0, *ends], ends)), keys[order], sides[order]
                 yield pa.RecordBatch.from_arrays([
                     pa.array(ids, pa.int64()), pa.array(plain, pa.binary()), pa.array([len(x) + LINE_COST for x in plain], pa.int64()),
-                    pa.ListArray.from_arrays(pa.array(np.concatenate([[0], ends]), pa.int32()), keys),
-                ], names=["id", "text", "size", "keys"])
+                    pa.array([x.tobytes() for x in letter_counts(plain)], pa.binary()),
+                    pa.array([keys[a:b].tobytes() for a, b in spans], pa.binary()), pa.array([sides[a:b].tobytes() for a, b in spans], pa.binary()),
+                ], names=["id", "text", "size", "letters", "keys", "sides"])
 
     return run
 
@@ -190,15 +132,45 @@ def edit_distance(a: bytes, b: bytes, most: float = float("inf")) -> float:
     return distance
 
 
+def aligned_edits(a: bytes, b: bytes, most: float) -> int:
+    """Edits that turn ``a`` into ``b``, though perhaps not the fewest: after each difference both go on at the next common bytes.
+
+    Stops once there are more than ``most``.
+    """
+    i = j = edits = 0
+    while edits <= most:
+        while a[i : i + 32] == b[j : j + 32] and i < len(a) and j < len(b):
+            i, j = i + 32, j + 32
+        while i < len(a) and j < len(b) and a[i] == b[j]:
+            i, j = i + 1, j + 1
+        i, j = min(i, len(a)), min(j, len(b))
+        best, skipped, to = int(most - edits) + 1, 0, None
+        while skipped < best and i + skipped + ANCHOR <= len(a):
+            at = b.find(a[i + skipped : i + skipped + ANCHOR], j, j + best - 1 + ANCHOR)
+            if at >= 0:
+                best, to = max(skipped, at - j), (i + skipped, at)
+            skipped += 1
+        if to is None:
+            return edits + max(len(a) - i, len(b) - j)
+        edits, (i, j) = edits + best, to
+    return edits
+
+
+def within(a: bytes, b: bytes, most: float) -> bool:
+    """Whether at most ``most`` edits part the texts; the exact distance is only needed where an alignment does not show it."""
+    return aligned_edits(a, b, most) <= most or may_be_near(a, b, most) and edit_distance(a, b, most) <= most
+
+
 def letters(text: bytes) -> np.ndarray:
     """Counts of bytes in 32 bins."""
     return np.bincount(np.frombuffer(text, dtype=np.uint8) & 31, minlength=32).astype(np.int32)
 
 
-def letter_pairs(text: bytes) -> np.ndarray:
-    """Counts of neighbouring bytes in 512 bins."""
-    codes = np.frombuffer(text, dtype=np.uint8).astype(np.int64)
-    return np.bincount((codes[:-1] * 37 + codes[1:]) % 512, minlength=512).astype(np.int32)
+def letter_triples(text: bytes) -> np.ndarray:
+    """Counts of three neighbouring bytes in 1024 bins; 32767 stands for more."""
+    codes = np.frombuffer(text, dtype=np.uint8).astype(np.uint32)
+    triples = ((codes[:-2] * 257 + codes[1:-1]) * 257 + codes[2:]) * np.uint32(2654435761) >> np.uint32(22)
+    return np.minimum(np.bincount(triples, minlength=1024), 32767).astype(np.int16)
 
 
 def may_be_near(a: bytes, b: bytes, most: float) -> bool:
@@ -230,9 +202,9 @@ def _comparison(similarity: float):
                 continue
             first = own[first]
             most = (1 - similarity) * np.maximum(lengths[first], lengths[second])
-            counts = counts or [np.stack([count(t) for t in texts]) for count in (letters, letter_pairs)]
-            # One edit changes one letter and two pairs of letters at most, so it moves their counts by two and four.
-            for table, moved in zip(counts, (2, 4)):
+            counts = counts or [np.stack([count(t) for t in texts]) for count in (letters, letter_triples)]
+            # One edit changes one letter and three triples of letters at most, so it moves their counts by two and six.
+            for table, moved in zip(counts, (2, 6)):
                 apart = np.concatenate([np.empty(0, np.int64), *[
                     np.abs(table[first[x : x + 4096]] - table[second[x : x + 4096]]).sum(axis=1) for x in range(0, len(first), 4096)]])
                 close = apart <= moved * most
@@ -241,7 +213,7 @@ def _comparison(similarity: float):
             for i, j, limit in zip(first[order].tolist(), second[order].tolist(), most[order].tolist()):
                 if parts.root(i) == parts.root(j):
                     continue
-                if may_be_near(texts[i], texts[j], limit) and edit_distance(texts[i], texts[j], limit) <= limit:
+                if within(texts[i], texts[j], limit):
                     parts.join(i, j)
                     links.append((i, j))
         return links
@@ -261,18 +233,6 @@ def _without_lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
         yield batch.set_column(at, "text", pa.array(out, batch.schema.field(at).type))
 
 
-def with_partners(members: DataFrame, similarity: float) -> DataFrame:
-    """The members ``(hub, id)`` of groups that some other member is similar enough in length to; hubs stay with them.
-
-    Most groups meet by a common phrase alone. Next to each other by length,
-    their lines show that without their texts being moved.
-    """
-    by_length, size = Window.partitionBy("hub").orderBy("size", "id"), F.col("size") - LINE_COST
-    near = (F.lag("size").over(by_length) - LINE_COST >= similarity * size) | (size >= similarity * (F.lead("size").over(by_length) - LINE_COST))
-    kept = members.withColumn("near", F.coalesce(near, F.lit(False))).where(F.col("near") | (F.col("id") == F.col("hub")))
-    return kept.withColumn("others", F.count_if("near").over(Window.partitionBy("hub"))).where("others > 0").select("hub", "id")
-
-
 def repeated_lines(docs: DataFrame, *, similarity: float = 0.9, min_words: int = MIN_WORDS) -> DataFrame:
     """``doc_id, drop_lines``: the numbers, from 0, of the lines that repeat an earlier one.
 
@@ -289,13 +249,14 @@ def repeated_lines(docs: DataFrame, *, similarity: float = 0.9, min_words: int =
     wanted = classes.groupBy(F.col("first.doc_id").alias("doc_id")).agg(
         F.collect_list(F.struct("id", F.col("first.line").alias("line"))).alias("wanted"))
     items = stored(texts.join(wanted, "doc_id").mapInArrow(
-        _line_texts(similarity), "id long, text binary, size long, keys array<long>"), "line-texts")
+        _line_texts(similarity), TEXTS), "line-texts")
     every = items
     if not items.groupBy("id").count().where("count > 1").isEmpty():  # rows with one doc_id gave a line each
-        items = items.dropDuplicates(["id"])
-    members = hub_members(items.select("id", F.explode("keys").alias("key")))
-    groups = stored(with_partners(members.join(items.select("id", "size"), "id"), similarity), "line-groups")
-    items = items.drop("keys").join(groups.select("id").distinct(), "id", "left_semi")
+        items = stored(items.dropDuplicates(["id"]), "line-texts")
+        discard(every)
+        every = items
+    groups = stored(line_groups(items, similarity), "line-groups")
+    items = items.select("id", "text", "size").join(groups.select("id").distinct(), "id", "left_semi")
     links = links_in_groups(groups, items.select("id", "size"), items.drop("size"), _comparison(similarity))
     discard(every, groups)
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 import random
 
 from marquee.llm import grouping
-from marquee.llm.line_duplicates import edit_distance, plain_line, repeated_lines, without_repeated_lines
+from marquee.llm.line_duplicates import edit_distance, plain_line, repeated_lines, within, without_repeated_lines
 from marquee.llm.near_duplicates import near_duplicates
 
 SCHEMA = "doc_id long, text string, component_id string"
@@ -121,3 +121,27 @@ def test_empty_tables(spark):
 def test_edit_distance():
     assert edit_distance(b"kitten", b"sitting") == 3 and edit_distance(b"", b"abc") == 3
     assert edit_distance(b"x" * 50, b"y" * 50, 5) == float("inf")
+
+
+def test_alignment_and_exact_distance_agree():
+    rng = random.Random(11)
+    for _ in range(2_000):
+        a = bytes(rng.choices(b"abc", k=rng.randint(0, 40)))
+        b = bytearray(a)
+        for _ in range(rng.randint(0, 8)):
+            k = rng.randint(0, len(b))
+            b[k : k + rng.randint(0, 2)] = rng.choices(b"abc", k=rng.randint(0, 2))
+        exact = edit_distance(a, bytes(b))
+        assert all(within(a, bytes(b), most) == (exact <= most) for most in (0, 1.5, 3, 6, 50))
+
+
+def test_lines_with_a_very_common_phrase_still_meet(spark, monkeypatch):
+    """Made-up lines that all share a phrase, in groups too large to be held against each other."""
+    monkeypatch.setattr("marquee.llm.line_candidates.LARGE_GROUP", 20)
+    monkeypatch.setattr("marquee.llm.line_candidates.BUCKET_KEYS", 100)
+    monkeypatch.setattr("marquee.llm.line_candidates.DEALT_KEYS", 50)
+    rng = random.Random(5)
+    lines = [f"subscribe to our newsletter {' '.join(''.join(rng.choices('abcdefghij', k=6)) for _ in range(4))}" for _ in range(120)]
+    rows = [(i, x) for i, x in enumerate(lines)] + [(1_000 + i, x[:-1] + "z") for i, x in enumerate(lines)]
+    got = repeated_lines(spark.createDataFrame(rows, "doc_id long, text string").repartition(3)).collect()
+    assert {r.doc_id for r in got} == {1_000 + i for i in range(120)}
