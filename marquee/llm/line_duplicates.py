@@ -195,8 +195,9 @@ def _comparison(similarity: float):
         turn[asking] = np.arange(len(asking))
         parts, links, counts, step = Parts(len(texts)), [], None, max(1, 500_000 // len(texts))
         for k in range(0, len(asking), step):
-            own = asking[k : k + step]
+            own, roots = asking[k : k + step], parts.roots()
             near = (lengths >= shortest[own, None]) & (shortest <= lengths[own, None]) & (turn > turn[own, None])
+            near &= roots != roots[own, None]
             first, second = np.nonzero(near)
             if not len(first):
                 continue
