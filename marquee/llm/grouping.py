@@ -103,6 +103,7 @@ def links_in_groups(members: DataFrame, sizes: DataFrame, items: DataFrame, comp
     within = _compared(compare, ["hub", "block"])
     schema = "a long, b long"
     batches = 1 + (members.join(sizes, "id").agg(F.sum("size")).first()[0] or 0) // max_bytes
+    batches = max(batches, members.sparkSession.sparkContext.defaultParallelism)  # few bytes can still take long to compare
     batch = F.pmod(F.xxhash64("hub", "block"), F.lit(batches))
     first = stored(placed.join(items, "id").groupBy(batch).applyInPandas(within, schema), "links")
     split = members.where("blocks > 1")
