@@ -5,6 +5,7 @@ from __future__ import annotations
 import random
 
 from marquee.llm import grouping
+from marquee.llm.line_candidates import LINE_COST, letter_counts, line_groups
 from marquee.llm.line_duplicates import edit_distance, plain_line, repeated_lines, within, without_repeated_lines
 from marquee.llm.near_duplicates import near_duplicates
 
@@ -145,3 +146,10 @@ def test_lines_with_a_very_common_phrase_still_meet(spark, monkeypatch):
     rows = [(i, x) for i, x in enumerate(lines)] + [(1_000 + i, x[:-1] + "z") for i, x in enumerate(lines)]
     got = repeated_lines(spark.createDataFrame(rows, "doc_id long, text string").repartition(3)).collect()
     assert {r.doc_id for r in got} == {1_000 + i for i in range(120)}
+
+
+def test_line_groups_need_no_stored_keys(spark):
+    lines = [b"a line about the weather in the north of the country", b"a line about the weather in the south of the country", b"quite another text, with other words"]
+    rows = [(i, bytearray(t), len(t) + LINE_COST, bytearray(letter_counts([t])[0].tobytes())) for i, t in enumerate(lines)]
+    items = grouping.stored(spark.createDataFrame(rows, "id long, text binary, size long, letters binary"), "lines")
+    assert sorted(map(tuple, line_groups(items, 0.9).collect())) == [(0, 0), (0, 1)]
