@@ -88,6 +88,13 @@ def test_disguised_words_are_restored_and_scored(spark):
     assert toxicity_scores(_docs(spark, ["x"]), toxicity_model(_docs(spark, ["x"]), labels.limit(0))).first().score < 0.1
 
 
+def test_toxicity_is_learned_from_every_labelled_text(spark):
+    texts = spark.range(9000).selectExpr("id as doc_id", "'bad' as text")
+    model = toxicity_model(texts, texts.selectExpr("doc_id", "1 as toxic"))
+    assert model.reader.letters.total == 4 * 9000  # three letters and the end of the word, once a text
+
+
+
 def test_texts_like_the_target_lose_less(spark):
     docs = _docs(spark, ["good clean words here"] * 5 + ["junk spam junk spam"] * 5 + [None, ""])
     got = {r.doc_id: r.loss_difference for r in domain_scores(docs, docs.where("doc_id < 5"), vocabulary=16).collect()}
