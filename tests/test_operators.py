@@ -189,3 +189,10 @@ def test_column_selection_renaming_and_prefixing(spark):
     assert [tuple(r) for r in renamed.collect()] == [(1, "a", None, 2.5)] * 2
     prefixed = cols.prefix_columns(df, "rating_", keep=["id"])
     assert prefixed.columns == ["id", "rating_Title x", "rating_a.b", "rating_v"]
+
+
+def test_wide_counts_keep_one_number_per_cell(spark):
+    ratings = spark.createDataFrame([(1, 1, 0.5)], "userId long, movieId long, rating double")
+    wide = combine.count_wide(ratings, "movieId", "rating", rules.RATING_VALUES, "userId", "rating_")
+    plan = wide._jdf.queryExecution().sparkPlan().toString()
+    assert plan.count("partial_") == len(rules.RATING_VALUES)
