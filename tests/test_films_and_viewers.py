@@ -160,6 +160,14 @@ def test_large_groups_lose_no_pair(spark):
     assert got == {p: 2 for p in combinations(range(30), 2)}
 
 
+def test_pairs_are_cut_to_the_nearest_where_they_are_counted(spark):
+    rows = [(g, v) for v in range(12) for g in range(v + 1)]  # member v is in the groups 0 to v
+    sets = spark.createDataFrame(rows, "g long, v long")
+    got = {(r.first, r.second): (r.shared, r.first_size, r.second_size) for r in shared_members(sets, "g", "v", least=3, nearest=1).collect()}
+    assert all(p == (a + 1, a + 1, b + 1) and a >= 2 for (a, b), p in got.items())
+    assert {(a, a + 1) for a in range(2, 11)} <= set(got) < set(combinations(range(2, 12), 2))
+
+
 def test_recommendations_are_new_full_and_no_worse_than_the_chart(spark, sf01):
     past = FilmInputs(spark, sf01).ratings.where(F.col("timestamp") < viewer_jobs.CUTOFF).dropna(subset=["userId", "rating"])
     seen = past.select("userId", "movieId").distinct().toPandas().groupby("userId")["movieId"].agg(set).to_dict()
