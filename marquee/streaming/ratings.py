@@ -1,7 +1,7 @@
 """Structured Streaming over the ratings log.
 
 * :func:`incremental_load` moves ratings files into a table in bounded
-  micro-batches (``maxFilesPerTrigger``). The file sink and the checkpoint
+  micro-batches. The file sink and the checkpoint
   make it exactly-once: a stopped load restarted on the same checkpoint
   resumes where it left off, adding no row twice and losing none.
 * :func:`stream_rating_counts` keeps the per-film rating distribution
@@ -28,6 +28,10 @@ from marquee.sources.tables import TableStore, fresh_dir, join_path
 
 log = logging.getLogger(__name__)
 
+#: Bytes of new files up to which they form one batch. Starting and committing a batch takes seconds however
+#: small it is, so with a batch for each file the files' number would decide the time.
+BATCH_BYTES = 256 << 20
+
 
 def as_glob(path: str) -> str:
     """``path`` as a glob matching exactly itself.
@@ -41,13 +45,19 @@ def as_glob(path: str) -> str:
     return f"{head}[{last}]"
 
 
-def ratings_stream(spark: SparkSession, source: str, max_files_per_trigger: int = 1, fmt: str = "parquet") -> DataFrame:
+def ratings_stream(spark: SparkSession, source: str, max_files_per_trigger: int | None = None, fmt: str = "parquet") -> DataFrame:
     """Ratings files at ``source`` as a stream of bounded batches.
 
+    A batch takes in files up to :data:`BATCH_BYTES`, at least one, or
+    ``max_files_per_trigger`` files if that is given.
     ``fmt`` is ``parquet`` or ``csv``. CSV files have a header; a line with a
     missing or surplus field or unreadable number fails the load.
     """
-    reader = spark.readStream.schema(rules.RATINGS_SCHEMA).option("maxFilesPerTrigger", max_files_per_trigger)
+    reader = spark.readStream.schema(rules.RATINGS_SCHEMA)
+    if max_files_per_trigger is None:
+        reader = reader.option("maxBytesPerTrigger", BATCH_BYTES)
+    else:
+        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     if fmt == "csv":
         reader = reader.option("header", True).option("mode", "FAILFAST")
     return reader.format(fmt).load(as_glob(source))
@@ -58,7 +68,7 @@ def start_incremental_load(
     source: str,
     target: str,
     checkpoint: str,
-    max_files_per_trigger: int = 1,
+    max_files_per_trigger: int | None = None,
     available_now: bool = True,
     fmt: str = "parquet",
 ) -> StreamingQuery:
@@ -80,7 +90,7 @@ def _table_rows(spark: SparkSession, target: str) -> int:
 
 
 def incremental_load(
-    spark: SparkSession, source: str, target: str, checkpoint: str, max_files_per_trigger: int = 1, fmt: str = "parquet"
+    spark: SparkSession, source: str, target: str, checkpoint: str, max_files_per_trigger: int | None = None, fmt: str = "parquet"
 ) -> int:
     """Load everything not yet loaded, then stop; returns the rows that this run added to the table."""
     before = _table_rows(spark, target)
@@ -106,7 +116,7 @@ def start_rating_counts(
     source: str,
     target: str,
     checkpoint: str,
-    max_files_per_trigger: int = 1,
+    max_files_per_trigger: int | None = None,
     available_now: bool = True,
 ) -> StreamingQuery:
     """Start adding each batch's rating counts to the table at ``target``."""
@@ -128,7 +138,7 @@ def read_rating_counts(spark: SparkSession, target: str) -> DataFrame:
 
 
 def stream_rating_counts(
-    spark: SparkSession, source: str, target: str, checkpoint: str, max_files_per_trigger: int = 1
+    spark: SparkSession, source: str, target: str, checkpoint: str, max_files_per_trigger: int | None = None
 ) -> DataFrame:
     """Consume all available ratings, then return the distribution."""
     query = start_rating_counts(spark, source, target, checkpoint, max_files_per_trigger, available_now=True)
@@ -149,7 +159,7 @@ def rating_counts_streaming(spark: SparkSession, tables_dir: str) -> DataFrame:
 CURRENT_TABLE, REJECTED_TABLE = "current_ratings", "ratings_rejected"
 
 
-def update_current_ratings(spark: SparkSession, source: str, store: TableStore, checkpoint: str, max_files_per_trigger: int = 1) -> DataFrame:
+def update_current_ratings(spark: SparkSession, source: str, store: TableStore, checkpoint: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """Take in all new ratings from ``source`` and return table ``current_ratings``.
 
     Two queries read the stream. One appends unusable rows, unchanged, to table

@@ -157,6 +157,13 @@ def test_streaming_counts_equal_batch_counts_after_restart(spark, sf001, scratch
     assert got.exceptAll(batch.select(*got.columns)).count() == 0
 
 
+def test_small_files_form_one_batch(spark, sf001, scratch):
+    src, target, ck = (os.path.join(scratch, p) for p in ("src", "counts", "ck"))
+    _split_ratings(spark, sf001, src)
+    streams.stream_rating_counts(spark, src, target, ck)
+    assert [x for x in os.listdir(target) if x.startswith("batch=")] == ["batch=0"]
+
+
 def test_registered_streaming_jobs_read_the_table(spark, sf001):
     assert streams.load_ratings_incremental(spark, sf001).count() == read_input(spark, sf001, "ratings").count()
     got = streams.rating_counts_streaming(spark, sf001)
