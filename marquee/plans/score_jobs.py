@@ -8,6 +8,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from marquee.llm.grouping import discard, stored
 from marquee.plans.films import newest_ratings
 from marquee.plans.inputs import FilmInputs
 from marquee.sources.tables import checkpointed
@@ -46,33 +47,42 @@ def fair_scores(ratings: DataFrame, penalty: float = PENALTY, tolerance: float =
 
     For given film offsets the best viewer offsets are plain averages, which
     leaves linear equations for the films alone. Conjugate gradients solve them
-    in a few dozen passes over the ratings; only sums over all films reach the
-    driver.
+    in a few dozen passes over the ratings. These are kept together by viewer,
+    so a pass shuffles no more than sums per film; only sums over all films
+    reach the driver.
     """
-    rows = checkpointed(ratings.select("userId", "movieId", "rating"))
+    spark = ratings.sparkSession
+    rows = ratings.select("userId", "movieId", "rating")
+    rows = checkpointed(rows.repartition(max(int(spark.conf.get("spark.sql.shuffle.partitions")), 1), "userId").sortWithinPartitions("userId"))
     mean = rows.agg(F.avg("rating")).first()[0]
 
     def through_viewers(value: DataFrame) -> DataFrame:
         """Per film, the sum of what its viewers' best offsets would be for ``userId, movieId, value``."""
-        viewers = value.groupBy("userId").agg((F.sum("value") / (F.count("*") + penalty)).alias("offset"))
-        return rows.join(viewers, "userId").groupBy("movieId").agg(F.sum("offset").alias("through"))
+        viewer = Window.partitionBy("userId")
+        offset = F.sum("value").over(viewer) / (F.count("*").over(viewer) + penalty)
+        return value.select("movieId", offset.alias("offset")).groupBy("movieId").agg(F.sum("offset").alias("through"))
 
     above = rows.select("userId", "movieId", (F.col("rating") - F.lit(mean)).alias("value"))
     films = above.groupBy("movieId").agg(F.count("*").alias("ratings"), F.sum("value").alias("total"))
+    # With one star for every film, the equations give each film this much: its bound below turns rests into errors.
+    ones = through_viewers(rows.select("userId", "movieId", F.lit(1.0).alias("value"))).withColumnRenamed("through", "ones")
     weight = F.col("ratings") + penalty
-    state = films.join(through_viewers(above), "movieId").select(
-        "movieId", "ratings", F.lit(0.0).alias("offset"), (F.col("total") - F.col("through")).alias("rest"))
-    state = checkpointed(state.withColumn("step", F.col("rest") / weight))
-    size, error = state.agg(F.sum(F.col("rest") ** 2 / weight), F.sqrt(F.sum(F.col("rest") ** 2))).first()
-    # The equations' smallest eigenvalue is at least the penalty, which bounds the error by the rest.
-    while error is not None and error > penalty * tolerance:
+    state = films.join(through_viewers(above), "movieId").join(ones, "movieId").select(
+        "movieId", "ratings", (weight - F.col("ones")).alias("least"), F.lit(0.0).alias("offset"), (F.col("total") - F.col("through")).alias("rest"))
+    state = stored(state.withColumn("step", F.col("rest") / weight), "film-offsets")
+    # No film's error exceeds the largest rest in terms of what one star gives, since no film adds to another's rest.
+    sums = F.sum(F.col("rest") ** 2 / weight), F.max(F.abs("rest") / F.col("least"))
+    size, error = state.agg(*sums).first()
+    while error is not None and error > tolerance:
         moved = through_viewers(rows.join(state.select("movieId", F.col("step").alias("value")), "movieId"))
-        state = checkpointed(state.join(moved, "movieId").withColumn("image", weight * F.col("step") - F.col("through")).drop("through"))
-        length = size / state.agg(F.sum(F.col("step") * F.col("image"))).first()[0]
-        state = state.withColumn("offset", F.col("offset") + length * F.col("step")).withColumn("rest", F.col("rest") - length * F.col("image"))
+        image = stored(state.join(moved, "movieId").withColumn("image", weight * F.col("step") - F.col("through")).drop("through"), "film-offsets")
+        length = size / image.agg(F.sum(F.col("step") * F.col("image"))).first()[0]
+        after = image.withColumn("offset", F.col("offset") + length * F.col("step")).withColumn("rest", F.col("rest") - length * F.col("image"))
         before = size
-        size, error = state.agg(F.sum(F.col("rest") ** 2 / weight), F.sqrt(F.sum(F.col("rest") ** 2))).first()
-        state = state.withColumn("step", F.col("rest") / weight + size / before * F.col("step")).drop("image")
+        size, error = after.agg(*sums).first()
+        after = stored(after.withColumn("step", F.col("rest") / weight + size / before * F.col("step")).drop("image"), "film-offsets")
+        discard(state, image)
+        state = after
     return state.select("movieId", "ratings", (F.lit(mean) + F.col("offset")).alias("score"))
 
 

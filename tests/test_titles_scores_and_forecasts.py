@@ -155,3 +155,15 @@ def test_forecasts_beat_one_equal_forecast_and_ignore_later_revenue(spark, data_
     assert error == pytest.approx(np.mean([abs(log(r.forecast) - log(r.revenue)) for r in rows]))
     changed = frame.withColumn("revenue", F.when(F.col("release_date") < "2010-01-01", F.col("revenue")))
     assert _rows(revenue.forecasts(changed).select("kaggle_id", "forecast")) == _rows(found.select("kaggle_id", "forecast"))
+
+
+def test_more_films_do_not_take_more_passes(spark, monkeypatch):
+    passes = []
+    whole = score_jobs.stored
+    monkeypatch.setattr(score_jobs, "stored", lambda df, label: passes.append(label) or whole(df, label))
+    one = spark.range(40).selectExpr("id % 8 as userId", "id * id % 11 as movieId", "(id * 7 % 10 + 1) / 2 as rating").dropDuplicates(["userId", "movieId"])
+    copies = one.crossJoin(spark.range(60).toDF("k")).selectExpr("userId + 100 * k as userId", "movieId + 100 * k as movieId", "rating")
+    score_jobs.fair_scores(one)
+    n = len(passes)
+    score_jobs.fair_scores(copies)
+    assert len(passes) == 2 * n
