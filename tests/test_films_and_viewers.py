@@ -188,6 +188,29 @@ def test_viewers_without_new_films_get_what_is_left(spark):
     assert [(r.userId, r.rank, r.movieId) for r in got] == [(2, 1, 11)]
 
 
+def test_only_films_that_can_be_recommended_are_scored(spark, monkeypatch):
+    """Every viewer has rated their own stretch of films, so each liked film has many neighbours with few raters."""
+    rows = [(u, f, 5.0) for u in range(60) for f in {*range(u % 12, u % 12 + 14), *range(100 + u % 7, 130)}]
+    past, scored = spark.createDataFrame(rows, "userId long, movieId long, rating double"), []
+    best = viewer_jobs.best_films
+    monkeypatch.setattr(viewer_jobs, "best_films", lambda offered: scored.append(offered.count()) or best(offered))
+    monkeypatch.setattr(viewer_jobs, "LIKES_PER_TURN", 700)
+    got = {(r.userId, r.rank): (r.movieId, round(r.score, 9)) for r in viewer_jobs.recommendations(past).collect()}
+
+    own, near, raters = defaultdict(set), defaultdict(dict), Counter(f for _, f, _ in rows)
+    for u, f, _ in rows:
+        own[u].add(f)
+    for r in viewer_jobs.neighbours(viewer_jobs.liked_films(past)).collect():
+        near[r.movieId][r.similar_movieId] = r.similarity
+    want = {}
+    for u, seen in own.items():
+        closeness = {f: sum(near[m].get(f, 0.0) for m in seen) for f in raters if f not in seen}
+        order = sorted((-raters[f] * (1 + c / (1 + c)), f) for f, c in closeness.items())[:10]
+        want |= {(u, k): (f, round(-s, 9)) for k, (s, f) in enumerate(order, 1)}
+    assert got == want
+    assert len(scored) > 1 and sum(scored) < sum(len(raters) - len(seen) for seen in own.values())
+
+
 def _write(folder, files):
     for name, text in files.items():
         with open(os.path.join(folder, name), "wb") as f:
