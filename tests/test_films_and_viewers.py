@@ -211,6 +211,16 @@ def test_only_films_that_can_be_recommended_are_scored(spark, monkeypatch):
     assert len(scored) > 1 and sum(scored) < sum(len(raters) - len(seen) for seen in own.values())
 
 
+def test_later_choices_are_new_films_of_known_viewers(spark):
+    schema = "userId long, movieId long, rating double"
+    past = spark.createDataFrame([(1, 10, 5.0), (2, 11, 4.0), (2, 11, 1.0), (3, 12, None), (None, 13, 2.0)], schema)
+    later = spark.createDataFrame([(1, 10, 3.0), (1, 11, 3.0), (1, 11, 2.0), (1, 12, 3.0), (2, 10, None), (3, 10, 4.0), (None, 10, 1.0)], schema)
+    chosen = viewer_jobs.later_choices(past, later)
+    assert [tuple(r) for r in chosen.collect()] == [(1, 11)]
+    recommended = spark.createDataFrame([(1, 11), (2, 10)], "userId long, movieId long")
+    assert viewer_jobs.hit_share(recommended, chosen) == (1, 1.0)
+
+
 def _write(folder, files):
     for name, text in files.items():
         with open(os.path.join(folder, name), "wb") as f:
