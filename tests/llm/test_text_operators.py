@@ -94,6 +94,16 @@ def test_toxicity_is_learned_from_every_labelled_text(spark):
     assert model.reader.letters.total == 4 * 9000  # three letters and the end of the word, once a text
 
 
+def test_every_labelled_text_gives_weights_to_its_words(spark):
+    """Made-up words, each in a few toxic texts only: none may lack a weight because some texts were set aside."""
+    names = ["bakor", "celun", "dimaf", "fotiz", "gurev", "hypol", "jexam", "kiwod"]
+    texts = [f"{names[i // 5]} today" if i < 40 else f"plain words today {i % 7}" for i in range(4000)]
+    docs = _docs(spark, texts)
+    labels = docs.select("doc_id", F.when(F.col("text").startswith("plain"), 0).otherwise(1).alias("toxic"))
+    weights = toxicity_model(docs, labels).weights
+    assert len({round(weights.get(w, 0.0), 9) for w in names}) == 1 and weights[names[0]] > 0
+
+
 
 def test_texts_like_the_target_lose_less(spark):
     docs = _docs(spark, ["good clean words here"] * 5 + ["junk spam junk spam"] * 5 + [None, ""])
