@@ -153,3 +153,15 @@ def test_line_groups_need_no_stored_keys(spark):
     rows = [(i, bytearray(t), len(t) + LINE_COST, bytearray(letter_counts([t])[0].tobytes())) for i, t in enumerate(lines)]
     items = grouping.stored(spark.createDataFrame(rows, "id long, text binary, size long, letters binary"), "lines")
     assert sorted(map(tuple, line_groups(items, 0.9).collect())) == [(0, 0), (0, 1)]
+
+
+def test_groups_hold_few_lines_that_only_share_syllables(spark):
+    """Made-up lines of the same few syllables, so that many have runs of letters in common by chance."""
+    rng = random.Random(9)
+    syllables = ["tion", "the", "er", "ing", "an", "en", "st", "ou", "wh", "ha", "re", "ea", "ed", "ly", "in", "on"]
+    lines = [" ".join("".join(rng.choices(syllables, k=rng.randint(1, 4))) for _ in range(40)).encode() for _ in range(3_000)]
+    lines += [x[:-1] + b"z" for x in lines[:50]]
+    rows = [(i, bytearray(t), len(t) + LINE_COST, bytearray(letter_counts([t])[0].tobytes())) for i, t in enumerate(lines)]
+    items = grouping.stored(spark.createDataFrame(rows, "id long, text binary, size long, letters binary"), "lines")
+    got = {r.id for r in line_groups(items, 0.9).collect()}
+    assert {*range(50), *range(3_000, 3_050)} <= got and len(got) < 200, len(got)
